@@ -82,17 +82,11 @@ def visible_dashboards(dashboards: DataFrame, dashboard_roles: DataFrame) -> Dat
 def current_visits(logs: DataFrame) -> DataFrame:
     """Current dashboard visits: the latest version of each ``(org, id)`` that is a visit.
 
-    Only the columns the models read cross the deduplicating shuffle; the action is
-    reduced to a flag before it.
+    Only the columns the models read (and the version order needs) cross the
+    deduplicating shuffle; the wide text columns stay behind.
     """
-    narrow = logs.select(
-        "org", "id", "dttm", "synced_at", "user_id", "dashboard_id", is_visit("action").alias("_is_visit")
-    )
-    return (
-        current_log(narrow)
-        .where(F.col("_is_visit"))
-        .select("org", "id", "user_id", "dashboard_id", "dttm")
-    )
+    narrow = logs.select("org", "id", "dttm", "synced_at", "action", "user_id", "dashboard_id")
+    return current_log(narrow).where(is_visit("action")).select("org", "id", "user_id", "dashboard_id", "dttm")
 
 
 def qualified_visits(current: DataFrame, visible: DataFrame) -> DataFrame:

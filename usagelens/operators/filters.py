@@ -32,7 +32,7 @@ def latest_month_filter(df: DataFrame, month=None) -> DataFrame:
     """
     if month is not None:
         return df.where(F.col("month_start_date") == F.lit(month).cast("date"))
-    return df.join(F.broadcast(latest_months(df)), ["org", "month_start_date"], "left_semi")
+    return df.join(F.broadcast(latest_months(df)), ["org", "month_start_date"], "left_semi").select(*df.columns)
 
 
 def temporal_range_filter(
@@ -58,4 +58,4 @@ def cross_filter(df: DataFrame, selection: DataFrame, shared: Sequence[str] | No
     the optimizer rather than forced into a broadcast.
     """
     cols = list(shared) if shared is not None else [c for c in selection.columns if c in df.columns]
-    return df.join(selection.select(*cols).distinct(), cols, "left_semi")
+    return df.join(selection.select(*cols).distinct(), cols, "left_semi").select(*df.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelens import schemas
+from usagelens.functions import is_visit
 
 
 class MissingColumnError(ValueError):
@@ -114,15 +115,32 @@ def assert_distinct_sources(tenants: DataFrame) -> None:
         raise SharedSourceError(f"tenants share a source location: {detail}")
 
 
-def current_log(logs: DataFrame) -> DataFrame:
-    """One row per ``(org, id)``: the version with the greatest ``dttm``.
+# Columns that break ties between versions of one log row with equal dttm and
+# synced_at, in order; the greater non-NULL value wins.
+TIE_BREAK_COLUMNS = ("action", "user_id", "dashboard_id", "slice_id", "duration_ms", "referrer", "json")
+
 
-    A NULL ``dttm`` counts as oldest; among versions tied on ``dttm`` the one synced
-    last wins. The window partitions on the full key, which has no hot values, so the
-    shuffle spreads evenly however large one tenant is.
+def version_order(columns: list[str]) -> list:
+    """Total order of the versions of one ``(org, id)``, latest first.
+
+    The greatest ``dttm`` wins (NULL counts oldest), then the greatest ``synced_at``
+    (the later delivery), then a visit over another action, then the greatest values of
+    :data:`TIE_BREAK_COLUMNS`, so the pick never depends on row order.
     """
     order = [F.col("dttm").desc_nulls_last()]
-    if "synced_at" in logs.columns:
+    if "synced_at" in columns:
         order.append(F.col("synced_at").desc_nulls_last())
-    w = Window.partitionBy("org", "id").orderBy(*order)
+    if "action" in columns:
+        order.append(is_visit("action").desc_nulls_last())
+    order += [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS if c in columns]
+    return order
+
+
+def current_log(logs: DataFrame) -> DataFrame:
+    """One row per ``(org, id)``: its latest version under :func:`version_order`.
+
+    The window partitions on the full key, which has no hot values, so the shuffle
+    spreads evenly however large one tenant is.
+    """
+    w = Window.partitionBy("org", "id").orderBy(*version_order(logs.columns))
     return logs.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
