@@ -24,6 +24,7 @@ def build_session(app_name: str = "usagelens", master: str | None = None, partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
