@@ -89,11 +89,12 @@ def current_visits(logs: DataFrame) -> DataFrame:
     return current_log(narrow).where(is_visit("action")).select("org", "id", "user_id", "dashboard_id", "dttm")
 
 
-def qualified_visits(current: DataFrame, visible: DataFrame) -> DataFrame:
+def qualified_visits(current: DataFrame, visible: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Current visits to a visible dashboard, with its title and creation time.
 
     ``current`` holds current visits as :func:`current_visits` returns them. The
-    dashboard side has one row per ``(org, id)``.
+    dashboard side has one row per ``(org, id)``. One dashboard (a kiosk screen) can
+    draw a large share of all visits, so hot dashboards are salted.
     """
     dash = visible.select(
         "org",
@@ -101,7 +102,7 @@ def qualified_visits(current: DataFrame, visible: DataFrame) -> DataFrame:
         "dashboard_title",
         F.col("created_on").alias("dashboard_created_on"),
     )
-    return current.join(dash, ["org", "dashboard_id"]).select(
+    return skew_join(current, dash, ["org", "dashboard_id"], "inner", min_rows=min_rows).select(
         F.col("id").alias("action_id"),
         "org",
         "user_id",

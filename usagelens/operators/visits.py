@@ -163,24 +163,35 @@ def visit_month_join(
 
 
 def visit_cube_counts(
-    visits: DataFrame, members: DataFrame, credit_all_roles: bool = False, full_last_day: bool = False
+    current: DataFrame,
+    visible: DataFrame,
+    members: DataFrame,
+    credit_all_roles: bool = False,
+    full_last_day: bool = False,
 ) -> DataFrame:
     """The visit cube reduced to visits and latest visit per user, labels, dashboard and month.
 
-    ``visits`` are qualified visits; ``members`` the user-role rows. Equal to grouping
-    :func:`visit_cube` rows that fall in a reported month by
+    ``current`` holds current visits (``org, id, user_id, dashboard_id, dttm``),
+    ``visible`` the visible dashboards and ``members`` the user-role rows. Equal to
+    grouping :func:`visit_cube` rows that fall in a reported month by
     ``(org, user_id, role_name, dashboard_title, dashboard_name, month_start_date)`` with
     ``visits = sum(action_count)`` and ``last_visit = max(action_date)``.
 
-    Visits are first counted per user, title and month (map-side combined, so a hot
-    user costs one row per title and month), then meet the user's roles. A bridge row
-    stored k times multiplies detail visits by k, as the fact fan-out does. The lowest
-    role name of a user represents it at the (role, All) level.
+    Visits are first counted per user, dashboard and month (map-side combined, so a hot
+    user or dashboard costs one row per map task), then meet the dashboards and the
+    user's roles. A bridge row stored k times multiplies detail visits by k, as the fact
+    fan-out does. The lowest role name of a user represents it at the (role, All) level.
     """
+    per_dashboard = (
+        current.where(F.col("user_id").isNotNull() & in_reported_month("dttm", full_last_day))
+        .groupBy("org", "user_id", "dashboard_id", month_start("dttm").alias("month_start_date"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("dttm").alias("last_visit"))
+    )
+    titles = visible.select("org", F.col("id").alias("dashboard_id"), "dashboard_title")
     per_title = (
-        visits.where(F.col("user_id").isNotNull() & in_reported_month("action_date", full_last_day))
-        .groupBy("org", "user_id", "dashboard_title", month_start("action_date").alias("month_start_date"))
-        .agg(F.count(F.lit(1)).alias("n"), F.max("action_date").alias("last_visit"))
+        per_dashboard.join(titles, ["org", "dashboard_id"])
+        .groupBy("org", "user_id", "dashboard_title", "month_start_date")
+        .agg(F.sum("n").alias("n"), F.max("last_visit").alias("last_visit"))
     )
     roles = members.groupBy("org", "user_id", "role_name").agg(
         F.count(F.lit(1)).alias("k"), F.max("user_name").alias("user_name")

@@ -82,7 +82,7 @@ class UsageModels:
 
     @cached_property
     def qualified(self) -> DataFrame:
-        return access.qualified_visits(self.current_visits, self.visible)
+        return access.qualified_visits(self.current_visits, self.visible, self.options.min_rows)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -115,7 +115,7 @@ class UsageModels:
     @cached_property
     def counts(self) -> DataFrame:
         return visits.visit_cube_counts(
-            self.qualified, self.members, self.options.credit_all_roles, self.options.full_last_day
+            self.current_visits, self.visible, self.members, self.options.credit_all_roles, self.options.full_last_day
         )
 
     @cached_property
