@@ -418,6 +418,17 @@ def approx_dashboard_reach(spark: SparkSession, root: str) -> DataFrame:
     return audits.approx_dashboard_reach(models(spark, root).current_visits)
 
 
+def monthly_visit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per tenant and month at each step from the raw log to the counted figure."""
+    m = models(spark, root)
+    return audits.monthly_visit_reconciliation(m.logs, m.current_visits, m.qualified, m.facts, m.metrics)
+
+
+def tenant_slice_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Charts per tenant and visualization type from the staged chart metadata."""
+    return reports.slice_inventory(staging.stage_slices(read_source(spark, root, "slices")))
+
+
 # --- builds and sinks --------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.functions import activity_flag, month_end_gap, month_start
+from usagelens.functions import ALL, activity_flag, is_visit, month_end_gap, month_start
 
 # Reasons a current visit does or does not reach the monthly figures, in the order they
 # are tested.
@@ -115,3 +115,42 @@ def approx_dashboard_reach(current: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors"),
         )
     )
+
+
+def monthly_visit_reconciliation(
+    raw_logs: DataFrame, current: DataFrame, qualified: DataFrame, facts: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """Where the monthly figure loses visits, per tenant and month.
+
+    Counts, for each tenant and calendar month of the visit time: raw visit log rows,
+    current visits (one version per ``(org, id)``), qualified visits (visible
+    dashboard), member visits (the visitor holds a role) and the visits counted at the
+    (All, All) cell of the usage metrics. Every count is an aggregate per tenant and
+    month, so the joins meet small tables; missing counts are 0.
+    """
+    def monthly(df: DataFrame, ts: str, name: str) -> DataFrame:
+        return (
+            df.where(F.col(ts).isNotNull())
+            .groupBy("org", month_start(ts).alias("month_start_date"))
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+
+    member_visits = facts.select("org", "action_id", "action_date").dropDuplicates(["org", "action_id"])
+    counted = metrics.where((F.col("role_name") == F.lit(ALL)) & (F.col("dashboard_title") == F.lit(ALL))).select(
+        "org", "month_start_date", F.col("total_visits").alias("counted_visits")
+    )
+    parts = [
+        monthly(raw_logs.where(is_visit("action")), "dttm", "raw_visits"),
+        monthly(current, "dttm", "current_visits"),
+        monthly(qualified, "action_date", "qualified_visits"),
+        monthly(member_visits, "action_date", "member_visits"),
+        counted,
+    ]
+    keys = parts[0].select("org", "month_start_date")
+    for p in parts[1:]:
+        keys = keys.unionByName(p.select("org", "month_start_date"))
+    out = keys.distinct()
+    names = ["raw_visits", "current_visits", "qualified_visits", "member_visits", "counted_visits"]
+    for p in parts:
+        out = out.join(p, ["org", "month_start_date"], "left")
+    return out.select("org", "month_start_date", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])

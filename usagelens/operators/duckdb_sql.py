@@ -588,3 +588,50 @@ SELECT org, reason, CAST(COUNT(*) AS BIGINT) AS visits FROM (
     FROM current_visits v LEFT JOIN dashboards d ON d.org = v.org AND d.id = v.dashboard_id
 ) GROUP BY org, reason
 """
+
+MONTHLY_VISIT_RECONCILIATION_SQL = CHAIN + """,
+raw_m AS (
+    SELECT org, CAST(date_trunc('month', dttm) AS DATE) AS month_start_date, COUNT(*) AS raw_visits
+    FROM logs WHERE action = 'DashboardRestApi.get' AND dttm IS NOT NULL GROUP BY ALL
+),
+cur_m AS (
+    SELECT org, CAST(date_trunc('month', dttm) AS DATE) AS month_start_date, COUNT(*) AS current_visits
+    FROM current_visits WHERE dttm IS NOT NULL GROUP BY ALL
+),
+qual_m AS (
+    SELECT org, CAST(date_trunc('month', action_date) AS DATE) AS month_start_date, COUNT(*) AS qualified_visits
+    FROM qualified WHERE action_date IS NOT NULL GROUP BY ALL
+),
+mem_m AS (
+    SELECT org, CAST(date_trunc('month', action_date) AS DATE) AS month_start_date,
+           COUNT(DISTINCT action_id) AS member_visits
+    FROM facts WHERE action_date IS NOT NULL GROUP BY ALL
+),
+cnt_m AS (
+    SELECT org, month_start_date, total_visits AS counted_visits
+    FROM metrics WHERE role_name = 'All' AND dashboard_title = 'All'
+),
+keys AS (
+    SELECT org, month_start_date FROM raw_m UNION SELECT org, month_start_date FROM cur_m
+    UNION SELECT org, month_start_date FROM qual_m UNION SELECT org, month_start_date FROM mem_m
+    UNION SELECT org, month_start_date FROM cnt_m
+)
+SELECT k.org, k.month_start_date,
+       CAST(COALESCE(r.raw_visits, 0) AS BIGINT) AS raw_visits,
+       CAST(COALESCE(c.current_visits, 0) AS BIGINT) AS current_visits,
+       CAST(COALESCE(q.qualified_visits, 0) AS BIGINT) AS qualified_visits,
+       CAST(COALESCE(m.member_visits, 0) AS BIGINT) AS member_visits,
+       CAST(COALESCE(n.counted_visits, 0) AS BIGINT) AS counted_visits
+FROM keys k
+LEFT JOIN raw_m r USING (org, month_start_date)
+LEFT JOIN cur_m c USING (org, month_start_date)
+LEFT JOIN qual_m q USING (org, month_start_date)
+LEFT JOIN mem_m m USING (org, month_start_date)
+LEFT JOIN cnt_m n USING (org, month_start_date)
+"""
+
+TENANT_SLICE_INVENTORY_SQL = """
+SELECT org, viz_type, CAST(COUNT(*) AS BIGINT) AS charts, CAST(COUNT(DISTINCT datasource_id) AS BIGINT) AS datasets,
+       max(last_saved_at) AS last_saved_at
+FROM slices GROUP BY org, viz_type
+"""

@@ -253,3 +253,12 @@ def activity_share_by_role(activity: DataFrame, dashboard: str = ALL, k: int = 1
     return shared.withColumn("position", F.row_number().over(w).cast("long")).select(
         "org", "position", "role", "action_count", "share"
     )
+
+
+def slice_inventory(slices: DataFrame) -> DataFrame:
+    """Charts per tenant and visualization type: count, distinct datasets, last save."""
+    return slices.groupBy("org", "viz_type").agg(
+        F.count(F.lit(1)).alias("charts"),
+        F.count_distinct("datasource_id").alias("datasets"),
+        F.max("last_saved_at").alias("last_saved_at"),
+    )
