@@ -187,3 +187,19 @@ def test_dedup_picks_lowest_role(spark):
     m = golden.models(spark)
     one = visits.dedup_visits(m.facts).where((F.col("org") == "a") & (F.col("action_id") == 1)).collect()
     assert [r.role_name for r in one] == ["Admin"]
+
+
+def test_salted_paths_equal_plain_paths(spark):
+    """With a tiny hot-key threshold every salted join is exercised and must not change rows."""
+    from usagelens.operators.access import ungranted_visits
+
+    plain = golden.models(spark)
+    salted = golden.models(spark, Options(min_rows=2))
+    for name in ("qualified", "facts", "entitlements", "pairs"):
+        a = sorted(map(repr, getattr(plain, name).collect()))
+        b = sorted(map(repr, getattr(salted, name).collect()))
+        assert a == b, name
+    u1 = ungranted_visits(plain.qualified, plain.members, plain.dashboard_roles)
+    u2 = ungranted_visits(salted.qualified, salted.members, salted.dashboard_roles, min_rows=2)
+    assert sorted(map(repr, u1.collect())) == sorted(map(repr, u2.collect()))
+    assert sorted(r.action_id for r in u1.where("org = 'a'").collect()) == [5, 9]

@@ -142,15 +142,19 @@ def visit_facts(visits: DataFrame, members: DataFrame, min_rows: int = DEFAULT_M
     )
 
 
-def entitlements(dashboards: DataFrame, dashboard_roles: DataFrame, members: DataFrame) -> DataFrame:
+def entitlements(
+    dashboards: DataFrame, dashboard_roles: DataFrame, members: DataFrame, min_rows: int = DEFAULT_MIN_ROWS
+) -> DataFrame:
     """Who may see which dashboard through which role, drafts included.
 
-    Repeated grants or bridge rows multiply rows; nothing is made distinct.
+    Repeated grants or bridge rows multiply rows; nothing is made distinct. The join of
+    members with grants is many-to-many on the role, and one role (everyone's viewer
+    role) can hold most members of a large tenant, so members of hot roles are salted.
     """
     grants = dashboards.select("org", F.col("id").alias("dashboard_id"), "dashboard_title").join(
         dashboard_roles.select("org", "dashboard_id", "role_id"), ["org", "dashboard_id"]
     )
-    return grants.join(members, ["org", "role_id"]).select(*ENTITLEMENT_COLUMNS)
+    return skew_join(members, grants, ["org", "role_id"], "inner", min_rows=min_rows).select(*ENTITLEMENT_COLUMNS)
 
 
 def entitlement_cube(ents: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class UsageModels:
 
     @cached_property
     def entitlements(self) -> DataFrame:
-        return access.entitlements(self.dashboards, self.dashboard_roles, self.members)
+        return access.entitlements(self.dashboards, self.dashboard_roles, self.members, self.options.min_rows)
 
     @cached_property
     def cube(self) -> DataFrame:
