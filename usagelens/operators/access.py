@@ -89,12 +89,15 @@ def current_visits(logs: DataFrame) -> DataFrame:
     return current_log(narrow).where(is_visit("action")).select("org", "id", "user_id", "dashboard_id", "dttm")
 
 
-def qualified_visits(current: DataFrame, visible: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+def qualified_visits(
+    current: DataFrame, visible: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, hot: DataFrame | None = None
+) -> DataFrame:
     """Current visits to a visible dashboard, with its title and creation time.
 
     ``current`` holds current visits as :func:`current_visits` returns them. The
     dashboard side has one row per ``(org, id)``. One dashboard (a kiosk screen) can
-    draw a large share of all visits, so hot dashboards are salted.
+    draw a large share of all visits, so hot dashboards are salted; ``hot`` may name
+    them in advance (a :func:`usagelens.operators.skew.hot_keys` table).
     """
     dash = visible.select(
         "org",
@@ -102,7 +105,7 @@ def qualified_visits(current: DataFrame, visible: DataFrame, min_rows: int = DEF
         "dashboard_title",
         F.col("created_on").alias("dashboard_created_on"),
     )
-    return skew_join(current, dash, ["org", "dashboard_id"], "inner", min_rows=min_rows).select(
+    return skew_join(current, dash, ["org", "dashboard_id"], "inner", min_rows=min_rows, hot=hot).select(
         F.col("id").alias("action_id"),
         "org",
         "user_id",
@@ -113,7 +116,9 @@ def qualified_visits(current: DataFrame, visible: DataFrame, min_rows: int = DEF
     )
 
 
-def visit_facts(visits: DataFrame, members: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+def visit_facts(
+    visits: DataFrame, members: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, hot: DataFrame | None = None
+) -> DataFrame:
     """Model ``actions``: each qualified visit once per role the visitor holds.
 
     An inner join on ``(org, user_id)``: anonymous visits and visits by inactive,
@@ -126,6 +131,7 @@ def visit_facts(visits: DataFrame, members: DataFrame, min_rows: int = DEFAULT_M
         ["org", "user_id"],
         "inner",
         min_rows=min_rows,
+        hot=hot,
     )
     return facts.select(
         "action_id",
@@ -190,14 +196,20 @@ def entitlement_cube(ents: DataFrame) -> DataFrame:
     return ents.select(*ENTITLEMENT_COLUMNS).unionByName(levels)
 
 
-def visiting_members(visits: DataFrame, members: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+def visiting_members(
+    visits: DataFrame, members: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, hot: DataFrame | None = None
+) -> DataFrame:
     """Visits whose visitor is a member (has at least one role); one row per visit."""
     member_keys = members.select("org", "user_id").distinct()
-    return skew_join(visits, member_keys, ["org", "user_id"], "left_semi", min_rows=min_rows)
+    return skew_join(visits, member_keys, ["org", "user_id"], "left_semi", min_rows=min_rows, hot=hot)
 
 
 def ungranted_visits(
-    visits: DataFrame, members: DataFrame, dashboard_roles: DataFrame, min_rows: int = DEFAULT_MIN_ROWS
+    visits: DataFrame,
+    members: DataFrame,
+    dashboard_roles: DataFrame,
+    min_rows: int = DEFAULT_MIN_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Member visits to a dashboard none of the visitor's roles is granted.
 
@@ -211,7 +223,9 @@ def ungranted_visits(
         .select("org", "user_id", "dashboard_id")
         .distinct()
     )
-    member_visits = visiting_members(visits, members, min_rows)
-    return skew_join(member_visits, granted, ["org", "user_id", "dashboard_id"], "left_anti", min_rows=min_rows).select(
+    member_visits = visiting_members(visits, members, min_rows, hot)
+    return skew_join(
+        member_visits, granted, ["org", "user_id", "dashboard_id"], "left_anti", min_rows=min_rows, hot=hot
+    ).select(
         "org", "action_id", "user_id", "dashboard_id", "action_date"
     )

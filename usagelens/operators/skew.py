@@ -9,7 +9,10 @@ task recomputes the same split), and the other side's rows of those keys are cop
 once per salt. Keys below the threshold keep salt 0 and join as usual.
 
 The hot-key table is broadcast: it holds at most ``rows / min_rows`` keys, a bound that
-follows from its definition rather than from the data.
+follows from its definition rather than from the data. Which keys are salted never
+changes the result, only the balance, so the table may be counted on a cheaper source
+than the joined frame (for visits, the raw log's key columns) and may use a subset of
+the join keys (salting every row of a hot user covers all of that user's labels).
 """
 
 from __future__ import annotations
@@ -61,19 +64,26 @@ def skew_join(
     how: str = "inner",
     min_rows: int = DEFAULT_MIN_ROWS,
     buckets: int = DEFAULT_BUCKETS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(other, on, how)`` with the hot keys of ``large`` salted.
 
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``, with ``large``
     on the left. Each left row keeps exactly one salt and meets every right row of its
-    key, so the result equals the plain join, unmatched left rows included.
+    key, so the result equals the plain join, unmatched left rows included. ``hot``
+    is a precomputed :func:`hot_keys` table over some of the join keys; by default the
+    keys are counted on ``large`` itself.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for skew_join: {how}")
     keys = list(on)
-    hot = hot_keys(large, keys, min_rows)
-    left = _salted(large, hot, keys, buckets)
-    right = _replicated(other, hot, keys, buckets)
+    if hot is None:
+        hot = hot_keys(large, keys, min_rows)
+    hot_cols = [c for c in hot.columns if c != _HOT]
+    if not set(hot_cols) <= set(keys):
+        raise ValueError("hot-key columns must be join keys")
+    left = _salted(large, hot, hot_cols, buckets)
+    right = _replicated(other, hot, hot_cols, buckets)
     return left.join(right, keys + [_SALT], how).drop(_SALT)
 
 
@@ -83,6 +93,7 @@ def skew_left_join_right_hot(
     on: Sequence[str],
     min_rows: int = DEFAULT_MIN_ROWS,
     buckets: int = DEFAULT_BUCKETS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, "left")`` when the hot keys are on the right side.
 
@@ -92,7 +103,7 @@ def skew_left_join_right_hot(
     exactly: a left row never appears once per salt.
     """
     keys = list(on)
-    matched = skew_join(right, left, keys, "inner", min_rows, buckets)
+    matched = skew_join(right, left, keys, "inner", min_rows, buckets, hot)
     right_keys = right.select(*keys).distinct()
     unmatched = left.join(right_keys, keys, "left_anti")
     extra = [c for c in right.columns if c not in keys]

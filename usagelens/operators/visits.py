@@ -133,7 +133,11 @@ def visit_cube(facts: DataFrame, credit_all_roles: bool = False) -> DataFrame:
 
 
 def visit_month_join(
-    grid: DataFrame, cube: DataFrame, full_last_day: bool = False, min_rows: int = DEFAULT_MIN_ROWS
+    grid: DataFrame,
+    cube: DataFrame,
+    full_last_day: bool = False,
+    min_rows: int = DEFAULT_MIN_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Each grid row with the cube rows of the same user, labels and month.
 
@@ -142,7 +146,7 @@ def visit_month_join(
     it falls on the month's last day after 00:00:00 (the date compares as midnight).
     Plain equality, so NULL labels match nothing. Unmatched grid rows appear once with
     NULL visit columns; duplicates on either side multiply pairs. Hot users on the cube
-    side are salted.
+    side are salted; ``hot`` may name them in advance by ``(org, user_id)``.
     """
     visits = cube.select(
         "org",
@@ -158,8 +162,10 @@ def visit_month_join(
         "action_count",
     ).where(F.col("month_start_date").isNotNull())
     keys = ["org", "user_id", "role_name", "dashboard_title", "month_start_date"]
-    left = grid.select("month_start_date", "month_end_date", "org", "role_name", "dashboard_title", "user_id", "user_name", "email")
-    return skew_left_join_right_hot(left, visits, keys, min_rows=min_rows).select(*PAIR_COLUMNS)
+    left = grid.select(
+        "month_start_date", "month_end_date", "org", "role_name", "dashboard_title", "user_id", "user_name", "email"
+    )
+    return skew_left_join_right_hot(left, visits, keys, min_rows=min_rows, hot=hot).select(*PAIR_COLUMNS)
 
 
 def visit_cube_counts(

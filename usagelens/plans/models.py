@@ -14,8 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.functions import is_visit
-from usagelens.operators import access, calendar, marts, visits
-from usagelens.operators.skew import DEFAULT_MIN_ROWS
+from usagelens.operators import access, calendar, marts, skew, visits
 from usagelens.sources.tables import read_source
 
 
@@ -31,7 +30,7 @@ class Options:
     full_last_day: bool = False
     credit_all_roles: bool = False
     exact_percent: bool = False
-    min_rows: int = DEFAULT_MIN_ROWS
+    min_rows: int = skew.DEFAULT_MIN_ROWS
 
 
 @dataclass
@@ -72,6 +71,16 @@ class UsageModels:
             return self.logs.where(is_visit("action")).select("org", "id", "user_id", "dashboard_id", "dttm")
         return access.current_visits(self.logs)
 
+    @cached_property
+    def hot_users(self) -> DataFrame:
+        """Users with at least ``min_rows`` log rows, counted on the log's key columns only."""
+        return skew.hot_keys(self.logs.select("org", "user_id"), ["org", "user_id"], self.options.min_rows)
+
+    @cached_property
+    def hot_dashboards(self) -> DataFrame:
+        """Dashboards with at least ``min_rows`` log rows, counted on the log's key columns only."""
+        return skew.hot_keys(self.logs.select("org", "dashboard_id"), ["org", "dashboard_id"], self.options.min_rows)
+
     @cached_property
     def members(self) -> DataFrame:
         return access.user_role_members(self.users, self.user_roles, self.roles)
@@ -82,11 +91,11 @@ class UsageModels:
 
     @cached_property
     def qualified(self) -> DataFrame:
-        return access.qualified_visits(self.current_visits, self.visible, self.options.min_rows)
+        return access.qualified_visits(self.current_visits, self.visible, self.options.min_rows, self.hot_dashboards)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return access.visit_facts(self.qualified, self.members, self.options.min_rows)
+        return access.visit_facts(self.qualified, self.members, self.options.min_rows, self.hot_users)
 
     @cached_property
     def entitlements(self) -> DataFrame:
@@ -110,7 +119,9 @@ class UsageModels:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return visits.visit_month_join(self.grid, self.visit_cube, self.options.full_last_day, self.options.min_rows)
+        return visits.visit_month_join(
+            self.grid, self.visit_cube, self.options.full_last_day, self.options.min_rows, self.hot_users
+        )
 
     @cached_property
     def counts(self) -> DataFrame:
