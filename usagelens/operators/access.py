@@ -149,7 +149,11 @@ def visit_facts(
 
 
 def entitlements(
-    dashboards: DataFrame, dashboard_roles: DataFrame, members: DataFrame, min_rows: int = DEFAULT_MIN_ROWS
+    dashboards: DataFrame,
+    dashboard_roles: DataFrame,
+    members: DataFrame,
+    min_rows: int = DEFAULT_MIN_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Who may see which dashboard through which role, drafts included.
 
@@ -160,7 +164,9 @@ def entitlements(
     grants = dashboards.select("org", F.col("id").alias("dashboard_id"), "dashboard_title").join(
         dashboard_roles.select("org", "dashboard_id", "role_id"), ["org", "dashboard_id"]
     )
-    return skew_join(members, grants, ["org", "role_id"], "inner", min_rows=min_rows).select(*ENTITLEMENT_COLUMNS)
+    return skew_join(members, grants, ["org", "role_id"], "inner", min_rows=min_rows, hot=hot).select(
+        *ENTITLEMENT_COLUMNS
+    )
 
 
 def entitlement_cube(ents: DataFrame) -> DataFrame:
@@ -168,32 +174,39 @@ def entitlement_cube(ents: DataFrame) -> DataFrame:
 
     The detail rows stay as they are (duplicates kept). The levels are (role, All),
     (All, dashboard) and (All, All), each distinct over its columns with the rolled-up
-    ids NULL. Where the title is NULL the (All, dashboard) row keeps the NULL title. The
-    three levels come from one ``GROUPING SETS`` aggregate, a single shuffle.
+    ids NULL. Where the title is NULL the (All, dashboard) row keeps the NULL title.
+
+    All four come from one ``GROUPING SETS`` aggregate, a single shuffle of the
+    entitlements: the detail set groups by every column and counts the copies, which
+    are restored afterwards, so repeated grants or bridge rows stay repeated.
     """
     user = ["org", "user_id", "user_name", "email", "user_created_on"]
     sets = [
+        list(ENTITLEMENT_COLUMNS),
         user + ["role_id", "role_name"],
         user + ["dashboard_id", "dashboard_title"],
         user,
     ]
-    grouped = ents.groupingSets(sets, *user, "role_id", "role_name", "dashboard_id", "dashboard_title").agg(
-        F.grouping("role_name").alias("_role_rolled"), F.grouping("dashboard_id").alias("_dash_rolled")
+    grouped = ents.groupingSets(sets, *ENTITLEMENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.grouping("role_id").alias("_role_rolled"),
+        F.grouping("dashboard_id").alias("_dash_rolled"),
     )
-    levels = grouped.select(
+    role_rolled = F.col("_role_rolled") == 1
+    dash_rolled = F.col("_dash_rolled") == 1
+    copies = F.when(role_rolled | dash_rolled, F.lit(1)).otherwise(F.col("_copies")).cast("int")
+    return grouped.select(
         "org",
-        F.when(F.col("_dash_rolled") == 1, F.lit(None).cast("long")).otherwise(F.col("dashboard_id")).alias(
-            "dashboard_id"
-        ),
-        F.when(F.col("_dash_rolled") == 1, F.lit(ALL)).otherwise(F.col("dashboard_title")).alias("dashboard_title"),
-        F.when(F.col("_role_rolled") == 1, F.lit(None).cast("long")).otherwise(F.col("role_id")).alias("role_id"),
-        F.when(F.col("_role_rolled") == 1, F.lit(ALL)).otherwise(F.col("role_name")).alias("role_name"),
+        F.when(dash_rolled, F.lit(None).cast("long")).otherwise(F.col("dashboard_id")).alias("dashboard_id"),
+        F.when(dash_rolled, F.lit(ALL)).otherwise(F.col("dashboard_title")).alias("dashboard_title"),
+        F.when(role_rolled, F.lit(None).cast("long")).otherwise(F.col("role_id")).alias("role_id"),
+        F.when(role_rolled, F.lit(ALL)).otherwise(F.col("role_name")).alias("role_name"),
         "user_id",
         "user_name",
         "email",
         "user_created_on",
-    )
-    return ents.select(*ENTITLEMENT_COLUMNS).unionByName(levels)
+        F.explode(F.array_repeat(F.lit(True), copies)).alias("_copy"),
+    ).drop("_copy")
 
 
 def visiting_members(

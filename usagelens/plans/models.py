@@ -81,6 +81,11 @@ class UsageModels:
         """Dashboards with at least ``min_rows`` log rows, counted on the log's key columns only."""
         return skew.hot_keys(self.logs.select("org", "dashboard_id"), ["org", "dashboard_id"], self.options.min_rows)
 
+    @cached_property
+    def hot_roles(self) -> DataFrame:
+        """Roles with at least ``min_rows`` bridge rows, counted on the bridge table."""
+        return skew.hot_keys(self.user_roles.select("org", "role_id"), ["org", "role_id"], self.options.min_rows)
+
     @cached_property
     def members(self) -> DataFrame:
         return access.user_role_members(self.users, self.user_roles, self.roles)
@@ -99,7 +104,9 @@ class UsageModels:
 
     @cached_property
     def entitlements(self) -> DataFrame:
-        return access.entitlements(self.dashboards, self.dashboard_roles, self.members, self.options.min_rows)
+        return access.entitlements(
+            self.dashboards, self.dashboard_roles, self.members, self.options.min_rows, self.hot_roles
+        )
 
     @cached_property
     def cube(self) -> DataFrame:

@@ -26,11 +26,15 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     Extra columns are ignored; a missing column raises :class:`MissingColumnError`.
     The select only names the declared columns, so the scan reads no others.
     """
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in actual]
     if missing:
         raise MissingColumnError(f"{table} lacks declared column(s): {', '.join(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    exprs = [
+        f"`{f.name}`" if actual[f.name] == f.dataType else f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
 def table_path(root: str, table: str) -> str:
