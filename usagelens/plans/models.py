@@ -20,7 +20,7 @@ from usagelens.sources.tables import read_source
 
 @dataclass
 class Options:
-    """Corrections of the reference figures, all off by default.
+    """Corrections of the standard monthly figures, all off by default.
 
     ``full_last_day`` counts visits on a month's last day after midnight;
     ``credit_all_roles`` credits a visit to every role of the visitor at the (role, All)
