@@ -81,3 +81,24 @@ def test_stride_predicates_cover_every_value_once():
 
     for v in [None, -5, 10, 19, 20, 29, 30, 39, 40, 49, 50, 1000]:
         assert hits(v) == 1, v
+
+
+def test_read_source_fails_on_a_missing_column(spark, work_dir):
+    import os
+
+    logs = spark.createDataFrame([], schemas.LOGS).drop("json")
+    logs.write.parquet(os.path.join(work_dir, "logs.parquet"))
+    with pytest.raises(tables.MissingColumnError, match="json"):
+        tables.read_source(spark, work_dir, "logs")
+
+
+def test_read_source_ignores_extra_columns(spark, work_dir):
+    import os
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "2048", t, "x", None, None, None, None, None, None, t, "extra")]
+    schema = schemas.LOGS.add("unexpected", "string")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(work_dir, "logs.parquet"))
+    df = tables.read_source(spark, work_dir, "logs")
+    assert df.columns == schemas.LOGS.fieldNames()
+    assert df.collect()[0].org == "2048"
