@@ -50,3 +50,15 @@ def test_marts_scan_log_without_wide_columns(spark, data_dir):
     for line in plan.splitlines():
         if "logs.parquet" in line and "ReadSchema" in line:
             assert "json" not in line and "referrer" not in line
+
+
+def test_tenant_filter_prunes_written_partitions(spark, work_dir):
+    from usagelens.operators.filters import tenant_row_filter
+    from usagelens.sources import sinks
+
+    df = spark.createDataFrame([("2048", 1), ("aster", 2), ("bluefin", 3)], "org string, v long")
+    path = sinks.versioned_table_sink(df, work_dir, "usage_prod", "t")
+    back = tenant_row_filter(sinks.read_partitioned(spark, path, df.schema), "2048")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(org" in plan and "= 2048)" in plan
+    assert [tuple(r) for r in back.collect()] == [("2048", 1)]
