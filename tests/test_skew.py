@@ -44,3 +44,34 @@ def test_hot_rows_spread_over_salts(spark):
     salted = skew._salted(big, hot, ["org", "k"], 4)
     salts = {r[0] for r in salted.where("org = 'a' AND k = 1").select("_salt").collect()}
     assert len(salts) > 1
+
+
+def test_hot_key_holding_a_third_of_rows_is_spread(spark):
+    # A made-up visit table where one user holds a third of all rows.
+    from pyspark.sql import functions as F
+
+    n = 30_000
+    big = spark.range(n).select(
+        F.lit("a").alias("org"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") + 100).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.range(200_000).select(F.lit("a").alias("org"), F.col("id").alias("k"), F.lit("x").alias("s"))
+    old_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_bcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = skew_join(big, small, ["org", "k"], "inner", min_rows=1_000, buckets=16)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        plain = big.join(small, ["org", "k"], "inner")
+        plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old_aqe)
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bcast)
+    assert sum(sizes) == sum(plain_sizes) == n
+    assert max(plain_sizes) >= n // 3
+    assert max(sizes) < n // 6
