@@ -10,6 +10,8 @@ pre-aggregated visits, one aggregate for totals and last visitor).
 
 from __future__ import annotations
 
+from usagelens.sources.duckdb_sql import RAW_LOG_SQL
+
 VISIT = "'DashboardRestApi.get'"
 
 _CURRENT_LOG = """
@@ -244,7 +246,7 @@ METRIC_COLUMNS = (
     "active_users, active_over_total_ratio, visits_per_active_user"
 )
 
-# --- staging and sources -----------------------------------------------------------
+# --- staging -----------------------------------------------------------
 
 STAGE_LOGS_SQL = f"""
 SELECT duration_ms, referrer, user_id, dttm, json, action, id, slice_id, dashboard_id, dttm AS action_date, org
@@ -278,30 +280,10 @@ SELECT created_by_fk, datasource_id, perm, cache_timeout, last_saved_at, descrip
 FROM slices
 """
 
-RAW_LOG_SQL = """
-SELECT id, org, dttm, action, user_id, dashboard_id, slice_id, duration_ms, referrer, json, synced_at FROM logs
-"""
+# --- filters and the high-water mark ------------------------------------------------
 
 TENANT_ROW_FILTER_SQL = RAW_LOG_SQL.strip() + " WHERE org = '2048'"
 
-TENANT_LIST_SQL = "SELECT DISTINCT org FROM tenants"
-
-TENANT_SOURCE_CHECK_SQL = """
-SELECT org, source_schema, shared_by FROM (
-    SELECT org, source_schema,
-           CAST(COUNT(*) OVER (PARTITION BY lower(trim(source_schema))) AS BIGINT) AS shared_by
-    FROM tenants
-) WHERE shared_by > 1
-"""
-
-FULL_NAME_SQL = """
-SELECT org, id, concat(coalesce(first_name, ''), ' ', coalesce(last_name, '')) AS user_name FROM ab_user
-"""
-
-ALL_LABEL_SQL = """
-SELECT org, id, CASE WHEN dashboard_title IS NOT NULL THEN 'All' END AS dashboard_label FROM dashboards
-"""
-
 TEMPORAL_RANGE_FILTER_SQL = (
     STAGE_LOGS_SQL.strip()
     + " AND dttm >= TIMESTAMP '2025-01-01 00:00:00' AND dttm < TIMESTAMP '2025-07-01 00:00:00'"
