@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagelens import schemas
 from usagelens.sources import tables
@@ -97,7 +98,7 @@ def test_read_source_ignores_extra_columns(spark, work_dir):
 
     t = dt.datetime(2024, 1, 1)
     rows = [(1, "2048", t, "x", None, None, None, None, None, None, t, "extra")]
-    schema = schemas.LOGS.add("unexpected", "string")
+    schema = T.StructType(schemas.LOGS.fields + [T.StructField("unexpected", T.StringType())])
     spark.createDataFrame(rows, schema).write.parquet(os.path.join(work_dir, "logs.parquet"))
     df = tables.read_source(spark, work_dir, "logs")
     assert df.columns == schemas.LOGS.fieldNames()
