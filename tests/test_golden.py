@@ -203,3 +203,14 @@ def test_salted_paths_equal_plain_paths(spark):
     u2 = ungranted_visits(salted.qualified, salted.members, salted.dashboard_roles, min_rows=2)
     assert sorted(map(repr, u1.collect())) == sorted(map(repr, u2.collect()))
     assert sorted(r.action_id for r in u1.where("org = 'a'").collect()) == [5, 9]
+
+
+def test_input_row_order_does_not_matter(spark):
+    from usagelens.plans.models import UsageModels
+
+    tables = golden.tables(spark)
+    reordered = {name: df.repartition(5).orderBy(F.rand(7)) for name, df in tables.items()}
+    a = UsageModels(**tables)
+    b = UsageModels(**reordered)
+    for name in ("metrics", "leaderboard", "monthly"):
+        assert sorted(map(repr, getattr(a, name).collect())) == sorted(map(repr, getattr(b, name).collect())), name
