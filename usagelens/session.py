@@ -13,8 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "usagelens", master: str | None = None, partitions: int | None = None) -> SparkSession:
-    """A session configured for the jobs: UTC, AQE with skew handling, no UI."""
+def build_session(
+    app_name: str = "usagelens",
+    master: str | None = None,
+    partitions: int | None = None,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session configured for the jobs: UTC, AQE with skew handling, no UI.
+
+    ``conf`` adds further settings; JVM sizes such as ``spark.driver.memory`` only take
+    effect when this call starts the session.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -28,6 +37,8 @@ def build_session(app_name: str = "usagelens", master: str | None = None, partit
     )
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
