@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.session import fresh_dir
@@ -18,16 +18,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (columns ``a`` and ``b``).
 
-    Nodes of a component have the same root. In each round every node moves to the
-    neighbour that is least in the round's own random order, and links between moved nodes remain. That
-    shortens chains by a constant factor, whatever the order of the ids.
+    Nodes of a component have the same root. In each round every node moves to its least
+    neighbour, and links between moved nodes remain. Odd rounds compare ids, which collapses
+    stars around their least node at once. Even rounds compare random numbers, which
+    shortens chains by a constant factor, whatever the order of their ids.
     """
     links = written(links.select("a", "b").where("a != b").distinct(), "links")
     places, seed = None, 0
     while links.limit(1).count():
         seed += 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(seed)), F.col(c).alias("node"))
+
+        def order(side: str, seed: int = seed) -> Column:
+            drawn = F.lit(0) if seed % 2 else F.xxhash64(F.col(side), F.lit(seed))
+            return F.struct(drawn.cast("long").alias("drawn"), F.col(side).alias("node"))
+
         least = F.least(F.min(order("b")), F.min(order("a")))
         moves = written(both.groupBy("a").agg(least["node"].alias("to")), "moves")
         if places is None:

@@ -31,6 +31,11 @@ from usagelens.llm.components import written, components
 from usagelens.llm.shingles import digest, minhash, shingle_sets
 
 COORDINATES, MATCHES = 20, 8
+#: Further coordinates of 8 bits, and the least matches among all for a closer look.
+MORE_COORDINATES, LIKELY_MATCHES = 44, 36
+#: Pairs up to which their ids are broadcast to the documents.
+BROADCAST_PAIRS = 2_000_000
+SIGNATURE = np.dtype([("wide", np.uint32, COORDINATES), ("narrow", np.uint8, MORE_COORDINATES)])
 
 
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
@@ -42,22 +47,24 @@ def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
             for found in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(found))
                 digests.append(digest(found))
-                signatures.append(minhash(found, COORDINATES) if len(found) else None)
+                signatures.append(minhash(found, COORDINATES, MORE_COORDINATES) if len(found) else None)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets of documents."""
+def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of the documents that ``wanted`` has as ``doc_id``, with its other column ``b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [found.tobytes() for found in shingle_sets(batch.column(1).to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "set"])
+            sets = [found.tobytes() for found in shingle_sets(batch.column("text").to_pylist(), words)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("b"), pa.array(sets, pa.binary())], ["a", "b", "set"])
 
-    return docs.mapInArrow(run, "node long, set binary")
+    if wanted.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
+    return docs.join(wanted, "doc_id").select("doc_id", "text", "b").mapInArrow(run, "a long, b long, set binary")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
@@ -77,33 +84,35 @@ def _alike(pairs: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, COORDINATES) for c in ("left", "right")
-            )
-            matches = (left == right).sum(1)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), SIGNATURE) for c in ("left", "right"))
+            posted = (left["wide"] == right["wide"]).sum(1)
+            matches = posted + (left["narrow"] == right["narrow"]).sum(1)
+            likely = (posted >= MATCHES) & (matches >= LIKELY_MATCHES)
             columns = [batch.column("a"), batch.column("b"), pa.array(matches, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "matches"]).filter(pa.array(matches >= MATCHES))
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "matches"]).filter(pa.array(likely))
 
     close = 100 * F.least("size_a", "size_b") >= least * F.greatest("size_a", "size_b")
     return pairs.where(close).select("a", "b", "left", "right").mapInArrow(run, "a long, b long, matches long")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, least: int) -> DataFrame:
     """The pairs whose full sets have at least ``least`` percent of their union in common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+            for left, right in zip(batch.column("set"), batch.column("other"), strict=True):
                 one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 both = np.sort(np.concatenate([one, two]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= least * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    joined = pairs.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("set").alias("left")), "a")
-    joined = joined.join(sets.select(F.col("node").alias("b"), F.col("set").alias("right")), "b")
-    return joined.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    pairs = written(pairs.select("a", "b"), "pairs")
+    left = _sets(docs, pairs.select(F.col("a").alias("doc_id"), "b"), words)
+    right = _sets(docs, pairs.select(F.col("b").alias("doc_id"), "b").distinct(), words)
+    joined = left.join(right.select("b", F.col("set").alias("other")), "b")
+    return written(joined.select("a", "b", "set", "other").mapInArrow(run, "a long, b long"), "links")
 
 
 def _side(posts: DataFrame, name: str, signature: str, *more: Column) -> DataFrame:
@@ -123,13 +132,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
     )
     posts = written(_postings(classes), "postings")
-    sets = written(_sets(docs.join(posts.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), words), "sets")
 
     pivots = posts.groupBy("pair").agg(F.min(F.struct("node", "n_shingles", "signature")).alias("pivot")).select("pair", "pivot.*")
     near = _side(posts, "a", "left").join(_side(pivots, "b", "right"), "pair").where("a != b").drop("pair")
     best = F.max(F.struct("matches", "b")).alias("best")
     near = _alike(near, percent).groupBy("a").agg(best).select("a", "best.b")
-    links = written(_confirmed(near, sets, percent), "links")
+    links = _confirmed(near, docs, words, percent)
 
     roots = components(links).select("node", "root")
     placed = posts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -140,7 +148,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     others = _side(placed, "b", "right", F.col("root").alias("root_b"), (F.col("root") == F.col("home")).alias("at_home"))
     rest = outside.join(others, "pair").where("root_a != root_b AND (at_home OR a < b)")
     rest = _alike(rest, percent).select("a", "b").distinct()
-    links = links.unionByName(_confirmed(rest, sets, percent))
+    links = _confirmed(rest, docs, words, percent).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
     roots = components(links)
     groups = classes.join(roots, "node", "left").select("digest", "node", F.coalesce("root", "node").alias("root"))

@@ -79,7 +79,11 @@ def digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def minhash(shingles: np.ndarray, size: int) -> bytes:
-    """``size`` coordinates of 32 bits, each the least of the set under its own hash."""
-    factors = _mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-    return ((shingles * factors[:, None]) >> np.uint64(32)).min(1).astype(np.uint32).tobytes()
+def minhash(shingles: np.ndarray, wide: int, narrow: int) -> bytes:
+    """A signature: each coordinate is the least of the set under its own hash.
+
+    The first ``wide`` coordinates have 32 bits and the ``narrow`` ones after them 8.
+    """
+    factors = _mix(np.arange(1, wide + narrow + 1, dtype=np.uint64)) | np.uint64(1)
+    least = ((shingles * factors[:, None]) >> np.uint64(32)).min(1).astype(np.uint32)
+    return least[:wide].tobytes() + least[wide:].astype(np.uint8).tobytes()
