@@ -31,7 +31,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Texts that can't be cut at single spaces: runs of white space, and the mark for cuts.
 UNUSUAL = r"[\s\p{Z}\x{0B}\x{85}\x{1C}-\x{1F}]{2}|\x{00}"
 #: Parts whose ids a worker remembers; beyond that it starts anew. Tokens in one output block.
-REMEMBERED_PARTS, BLOCK_TOKENS = 1_000_000, 2_000_000
+REMEMBERED_PARTS, BLOCK_TOKENS = 500_000, 1_000_000
+#: Texts encoded together; they bound what a worker holds besides its memory of parts.
+TEXTS_AT_ONCE = 2_500
 BETWEEN, GONE = -1, -2
 
 
@@ -149,8 +151,9 @@ class BytePairCodec:
         marked = pc.replace_substring(pc.if_else(pa.array(unusual), "", texts), " ", "\0 ")
         lists = pc.split_pattern(marked, "\0")
         if unusual.any():
-            split = {n: self._split(texts[n].as_py()) for n in np.flatnonzero(unusual).tolist()}
-            lists = pa.array([split.get(n, x) for n, x in enumerate(lists.to_pylist())], pa.list_(pa.string()))
+            split = pa.array([self._split(t) for t in texts.filter(pa.array(unusual)).to_pylist()], lists.type)
+            places = np.where(unusual, len(texts) + np.cumsum(unusual) - 1, np.arange(len(texts)))
+            lists = pa.concat_arrays([lists, split]).take(pa.array(places))
         flat = lists.flatten().dictionary_encode()
         parts = flat.dictionary.to_pylist()
         new = [p for p in parts if p not in self.known]
@@ -225,9 +228,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for block in codec(file.value).encode(batch.column(text).fill_null("")):
-                yield _with_column(batch.slice(done, len(block)), ids, block)
-                done += len(block)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                for block in codec(file.value).encode(batch.column(text).slice(at, TEXTS_AT_ONCE).fill_null("")):
+                    yield _with_column(batch.slice(done, len(block)), ids, block)
+                    done += len(block)
 
     return docs.mapInArrow(run, _schema(docs, ids, T.ArrayType(T.IntegerType())))
 
