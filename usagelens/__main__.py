@@ -4,7 +4,8 @@
     python -m usagelens build /data/warehouse --out /data/usage
 
 Without ``--out`` the first rows are printed. ``build`` runs the full daily build and
-writes every layer below ``--out``.
+writes every layer below ``--out``. ``incremental`` appends new visits to the log staged there
+and rebuilds the rest; with ``--refresh TENANT`` it loads that tenant's whole history anew.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ import argparse
 import inspect
 
 from usagelens import jobs
-from usagelens.plans.build import build_marts
+from usagelens.plans.build import build_marts, check_sources, daily_incremental_build
 from usagelens.session import build_session
+from usagelens.sources.tables import read_sources
 
 
 def _job_names() -> list[str]:
@@ -27,18 +29,26 @@ def _job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="usagelens", description="Run a usage analytics job.")
-    parser.add_argument("job", help="a job name, or 'build' for the full layered build", choices=_job_names() + ["build"])
+    parser.add_argument("job", help="a job name, or 'build' for the full layered build", choices=_job_names() + ["build", "incremental"])
     parser.add_argument("root", help="folder holding the warehouse tables")
     parser.add_argument("--out", help="output folder (Parquet, partitioned by tenant)")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--allow-shared-sources", action="store_true", help="report tenants that share a source location instead of failing")
+    parser.add_argument("--refresh", help="tenant whose whole history 'incremental' loads anew")
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
-    if args.job == "build":
+    if args.job in ("build", "incremental"):
         if not args.out:
-            parser.error("build needs --out")
-        build_marts(spark, args.root, args.out, shared_sources="report")
+            parser.error(f"{args.job} needs --out")
+        policy = "report" if args.allow_shared_sources else "fail"
+        if args.job == "build":
+            build_marts(spark, args.root, args.out, shared_sources=policy)
+            return
+        sources = read_sources(spark, args.root)
+        check_sources(sources["tenants"], policy)
+        daily_incremental_build(spark, sources, f"{args.out}/staged_logs", args.out, refresh=args.refresh)
         return
     df = getattr(jobs, args.job)(spark, args.root)
     if args.out:

@@ -448,3 +448,10 @@ def versioned_mart_write(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "versioned-write")
     path = sinks.versioned_table_sink(metrics, out, "usage_prod", "user_metrics")
     return sinks.read_partitioned(spark, path, metrics.schema)
+
+
+def broken_references(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per tenant that refer to users, roles or dashboards that don't exist."""
+    names = {"logs": "logs", "users": "ab_user", "roles": "ab_role", "user_roles": "ab_user_role"}
+    names |= {"dashboards": "dashboards", "dashboard_roles": "dashboard_roles"}
+    return audits.broken_references({name: read_source(spark, root, kind) for kind, name in names.items()})

@@ -7,6 +7,8 @@ or dashboard never lands whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,3 +156,39 @@ def monthly_visit_reconciliation(
     for p in parts:
         out = out.join(p, ["org", "month_start_date"], "left")
     return out.select("org", "month_start_date", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+#: Source column, and the table and column that it refers to within the tenant.
+REFERENCES = (
+    ("ab_user_role", "user_id", "ab_user"),
+    ("logs", "user_id", "ab_user"),
+    ("ab_user_role", "role_id", "ab_role"),
+    ("dashboard_roles", "role_id", "ab_role"),
+    ("dashboard_roles", "dashboard_id", "dashboards"),
+    ("logs", "dashboard_id", "dashboards"),
+)
+
+
+def broken_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per tenant and reference, those without one, and those whose target doesn't exist.
+
+    ``tables`` holds the source tables by name. Rows are counted per referenced id before the join, so
+    a hot user or dashboard is one row in it.
+    """
+    checks = []
+    for table, column, target in REFERENCES:
+        counted = tables[table].groupBy("org", F.col(column).alias("id")).agg(F.count("*").alias("rows"))
+        known = tables[target].select("org", "id", F.lit(True).alias("known")).distinct()
+        joined = counted.join(known, ["org", "id"], "left")
+        missing = F.col("id").isNotNull() & F.col("known").isNull()
+        total = lambda kept: F.coalesce(F.sum(F.when(kept, F.col("rows"))), F.lit(0)).alias
+        checks.append(
+            joined.groupBy("org").agg(
+                F.lit(table).alias("source_table"),
+                F.lit(column).alias("source_column"),
+                F.sum("rows").alias("row_count"),
+                total(F.col("id").isNull())("null_rows"),
+                total(missing)("broken_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, checks)

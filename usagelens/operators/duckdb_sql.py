@@ -617,3 +617,25 @@ SELECT org, viz_type, CAST(COUNT(*) AS BIGINT) AS charts, CAST(COUNT(DISTINCT da
        max(last_saved_at) AS last_saved_at
 FROM slices GROUP BY org, viz_type
 """
+
+
+def _reference_check(table: str, column: str, target: str) -> str:
+    return f"""
+SELECT s.org, '{table}' AS source_table, '{column}' AS source_column, count(*) AS row_count,
+       count(*) FILTER (s.{column} IS NULL) AS null_rows,
+       count(*) FILTER (s.{column} IS NOT NULL AND t.id IS NULL) AS broken_rows
+FROM {table} s LEFT JOIN (SELECT DISTINCT org, id FROM {target}) t ON t.org = s.org AND t.id = s.{column}
+GROUP BY s.org"""
+
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(
+    _reference_check(*reference)
+    for reference in [
+        ("ab_user_role", "user_id", "ab_user"),
+        ("ab_user_role", "role_id", "ab_role"),
+        ("dashboard_roles", "role_id", "ab_role"),
+        ("dashboard_roles", "dashboard_id", "dashboards"),
+        ("logs", "user_id", "ab_user"),
+        ("logs", "dashboard_id", "dashboards"),
+    ]
+)

@@ -162,8 +162,11 @@ def contribution_share(df: DataFrame, metric: str, by: Sequence[str] = ("org",),
 
 
 def grid_newest_first(grid: DataFrame) -> DataFrame:
-    """The user-month grid ordered by month, newest first (the models' only result sort)."""
-    return grid.orderBy(F.col("month_start_date").desc())
+    """The user-month grid ordered by month, newest first.
+
+    The other columns follow in the order, so that the rows of a month can spread over tasks.
+    """
+    return grid.orderBy(F.col("month_start_date").desc(), *[c for c in grid.columns if c != "month_start_date"])
 
 
 def cell_filter(df: DataFrame, role: str | None = ALL, dashboard: str | None = ALL) -> DataFrame:

@@ -55,7 +55,8 @@ class UsageModels:
     def from_root(cls, spark: SparkSession, root: str, options: Options | None = None) -> UsageModels:
         """Models over the warehouse tables below ``root``, read with declared schemas."""
         return cls(
-            logs=read_source(spark, root, "logs"),
+            # Joins on org imply the filter; stated here, all uses of the log share one scan.
+            logs=read_source(spark, root, "logs").where("org IS NOT NULL"),
             users=read_source(spark, root, "users"),
             roles=read_source(spark, root, "roles"),
             user_roles=read_source(spark, root, "user_roles"),
