@@ -1,8 +1,6 @@
-"""Audits of the visit pipeline and cheap monitoring counts.
+"""Audits that explain where visits and references are lost on the way to the monthly figures.
 
-They explain why the monthly figures differ from a plain count of visit log rows. Each
-reduces the visits to aggregated rows before meeting a dimension table, so a hot user
-or dashboard never lands whole in one task.
+Most count first and join the counts; the month-end gap and the monthly reconciliation join visits.
 """
 
 from __future__ import annotations
