@@ -6,12 +6,14 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from usagelens.llm import bpe, language_id, mixing, neighbours, spot_signatures, token_counts
 from usagelens.llm.components import components
 from usagelens.llm.near_duplicates import near_duplicates
+from usagelens.llm.shingles import parity_sketch
 
 #: Made-up texts: nothing, white space, control strings, scripts, a text without spaces.
 ODD = [
@@ -83,6 +85,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_parity_sketches_differ_in_at_most_as_many_bits_as_the_sets():
+    pick = np.random.default_rng(5)
+    for size in (0, 1, 150, 3000):
+        kept = pick.integers(0, 2**64, size, np.uint64)
+        for more in (0, 1, 40, 2000):
+            other = np.concatenate([kept, pick.integers(0, 2**64, more, np.uint64)])
+            differing = sum(int(x).bit_count() for x in (parity_sketch(kept) ^ parity_sketch(other)).view(np.uint64))
+            assert differing <= more and (differing - more) % 2 == 0
+            assert more > 40 or differing >= 0.8 * more
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 120)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()

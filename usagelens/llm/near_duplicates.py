@@ -10,6 +10,10 @@
    component are compared with the members of other components.
 4. Pairs with enough matches are confirmed on the full sets before they count as links.
 
+Every class also carries a bitmap with the parity of its shingles' hashes. Two bitmaps differ in at
+most as many bits as the sets in elements, so the joins leave out pairs that differ in too many bits.
+This loses no link. In large groups of texts that are almost alike enough, few pairs remain.
+
 Two sets of the least likeness that links (0.8) have fewer than MATCHES matches once in
 about 10^5 pairs, and more alike ones far less often; a component with several links isn't split by one.
 
@@ -28,13 +32,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.components import written, components
-from usagelens.llm.shingles import digest, minhash, shingle_sets
+from usagelens.llm.shingles import SKETCH_LONGS, digest, minhash, parity_sketch, shingle_sets
 
 COORDINATES, MATCHES = 20, 8
 #: Further coordinates of 8 bits, and the least matches among all for a closer look.
 MORE_COORDINATES, LIKELY_MATCHES = 44, 36
 #: Pairs up to which their ids are broadcast to the documents.
 BROADCAST_PAIRS = 2_000_000
+#: What postings carry of each class.
+TRAITS = ("n_shingles", "signature", "sketch")
 SIGNATURE = np.dtype([("wide", np.uint32, COORDINATES), ("narrow", np.uint8, MORE_COORDINATES)])
 
 
@@ -43,15 +49,17 @@ def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signatures = [], [], []
+            sizes, digests, signatures, sketches = [], [], [], []
             for found in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(found))
                 digests.append(digest(found))
                 signatures.append(minhash(found, COORDINATES, MORE_COORDINATES) if len(found) else None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature"])
+                sketches.append(parity_sketch(found))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
+            columns += [pa.array(signatures, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "signature", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, signature binary, sketch array<long>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -76,7 +84,7 @@ def _postings(classes: DataFrame) -> DataFrame:
     kept = posted.join(shared, "pair").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
     prefix = F.size("pairs") - (MATCHES - 1)
     kept = kept.where(prefix > 0).select("node", F.explode(F.slice("pairs", F.lit(1), prefix)).alias("item"))
-    return kept.select("node", "item.pair").join(classes.select("node", "n_shingles", "signature"), "node")
+    return kept.select("node", "item.pair").join(classes.select("node", *TRAITS), "node")
 
 
 def _alike(pairs: DataFrame, least: int) -> DataFrame:
@@ -92,7 +100,9 @@ def _alike(pairs: DataFrame, least: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "matches"]).filter(pa.array(likely))
 
     close = 100 * F.least("size_a", "size_b") >= least * F.greatest("size_a", "size_b")
-    return pairs.where(close).select("a", "b", "left", "right").mapInArrow(run, "a long, b long, matches long")
+    bits = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
+    near = (100 + least) * bits <= (100 - least) * (F.col("size_a") + F.col("size_b"))
+    return pairs.where(close & near).select("a", "b", "left", "right").mapInArrow(run, "a long, b long, matches long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, least: int) -> DataFrame:
@@ -116,7 +126,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, least: int) -> Dat
 
 
 def _side(posts: DataFrame, name: str, signature: str, *more: Column) -> DataFrame:
-    return posts.select("pair", F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("signature").alias(signature), *more)
+    return posts.select("pair", F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("signature").alias(signature), F.col("sketch").alias(f"sketch_{name}"), *more)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -129,11 +139,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prints = written(_fingerprints(docs, words), "fingerprints")
     filled = prints.where("n_shingles > 0")
     classes = filled.groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("node"), *[F.first(name).alias(name) for name in TRAITS]
     )
     posts = written(_postings(classes), "postings")
 
-    pivots = posts.groupBy("pair").agg(F.min(F.struct("node", "n_shingles", "signature")).alias("pivot")).select("pair", "pivot.*")
+    pivots = posts.groupBy("pair").agg(F.min(F.struct("node", *TRAITS)).alias("pivot")).select("pair", "pivot.*")
     near = _side(posts, "a", "left").join(_side(pivots, "b", "right"), "pair").where("a != b").drop("pair")
     best = F.max(F.struct("matches", "b")).alias("best")
     near = _alike(near, percent).groupBy("a").agg(best).select("a", "best.b")

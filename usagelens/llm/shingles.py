@@ -9,6 +9,8 @@ import numpy as np
 
 #: Bytes of text hashed at once; a longer text is a block of its own.
 BLOCK_BYTES = 4_000_000
+#: 64-bit parts of a parity sketch.
+SKETCH_LONGS = 16
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Each byte, letters A-Z in lower case.
@@ -87,3 +89,14 @@ def minhash(shingles: np.ndarray, wide: int, narrow: int) -> bytes:
     factors = _mix(np.arange(1, wide + narrow + 1, dtype=np.uint64)) | np.uint64(1)
     least = ((shingles * factors[:, None]) >> np.uint64(32)).min(1).astype(np.uint32)
     return least[:wide].tobytes() + least[wide:].astype(np.uint8).tobytes()
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the set: each bit is the parity of how many shingles hash to it.
+
+    An element that only one of two sets has turns one bit, so their bitmaps differ in at most
+    as many bits as the sets in elements.
+    """
+    bits = 64 * SKETCH_LONGS
+    counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
