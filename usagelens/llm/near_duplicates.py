@@ -39,9 +39,8 @@ COORDINATES, MATCHES = 20, 8
 MORE_COORDINATES, LIKELY_MATCHES = 44, 36
 #: Pairs up to which their ids are broadcast to the documents.
 BROADCAST_PAIRS = 2_000_000
-#: What postings carry of each class.
+#: What is kept of each distinct set.
 TRAITS = ("n_shingles", "signature", "sketch")
-SIGNATURE = np.dtype([("wide", np.uint32, COORDINATES), ("narrow", np.uint8, MORE_COORDINATES)])
 
 
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
@@ -76,7 +75,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """The prefix of each class: its rarest coordinate-value pairs that others share."""
+    """``pair`` and ``node`` for the prefix of each class: its rarest coordinate-value pairs that others share."""
     value = lambda k: F.substring("signature", 4 * k + 1, 4)
     pairs = F.array(*[F.xxhash64(F.lit(k), value(k)) for k in range(COORDINATES)])
     posted = classes.select("node", F.explode(pairs).alias("pair"))
@@ -84,7 +83,13 @@ def _postings(classes: DataFrame) -> DataFrame:
     kept = posted.join(shared, "pair").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
     prefix = F.size("pairs") - (MATCHES - 1)
     kept = kept.where(prefix > 0).select("node", F.explode(F.slice("pairs", F.lit(1), prefix)).alias("item"))
-    return kept.select("node", "item.pair").join(classes.select("node", *TRAITS), "node")
+    return kept.select("item.pair", "node")
+
+
+def _short_signature() -> Column:
+    """The lowest byte of every coordinate, which is enough to compare two classes."""
+    lowest = [F.substring("signature", 4 * k + 1, 1) for k in range(COORDINATES)]
+    return F.concat(*lowest, F.substring("signature", 4 * COORDINATES + 1, MORE_COORDINATES))
 
 
 def _alike(pairs: DataFrame, least: int) -> DataFrame:
@@ -92,10 +97,10 @@ def _alike(pairs: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), SIGNATURE) for c in ("left", "right"))
-            posted = (left["wide"] == right["wide"]).sum(1)
-            matches = posted + (left["narrow"] == right["narrow"]).sum(1)
-            likely = (posted >= MATCHES) & (matches >= LIKELY_MATCHES)
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8) for c in ("left", "right"))
+            same = (left == right).reshape(-1, COORDINATES + MORE_COORDINATES)
+            matches = same.sum(1)
+            likely = (same[:, :COORDINATES].sum(1) >= MATCHES) & (matches >= LIKELY_MATCHES)
             columns = [batch.column("a"), batch.column("b"), pa.array(matches, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "matches"]).filter(pa.array(likely))
 
@@ -125,8 +130,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, least: int) -> Dat
     return written(joined.select("a", "b", "set", "other").mapInArrow(run, "a long, b long"), "links")
 
 
-def _side(posts: DataFrame, name: str, signature: str, *more: Column) -> DataFrame:
-    return posts.select("pair", F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("signature").alias(signature), F.col("sketch").alias(f"sketch_{name}"), *more)
+def _side(nodes: DataFrame, name: str, signature: str, *more: str | Column) -> DataFrame:
+    """Nodes with their traits, named as one side of a pair."""
+    traits = {"node": name, "n_shingles": f"size_{name}", "signature": signature, "sketch": f"sketch_{name}"}
+    return nodes.select(*[F.col(old).alias(new) for old, new in traits.items()], *more)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -141,10 +148,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = filled.groupBy("digest").agg(
         F.min("doc_id").alias("node"), *[F.first(name).alias(name) for name in TRAITS]
     )
+    classes = written(classes, "classes")
+    traits = classes.select("node", "n_shingles", _short_signature().alias("signature"), "sketch")
     posts = written(_postings(classes), "postings")
 
-    pivots = posts.groupBy("pair").agg(F.min(F.struct("node", *TRAITS)).alias("pivot")).select("pair", "pivot.*")
-    near = _side(posts, "a", "left").join(_side(pivots, "b", "right"), "pair").where("a != b").drop("pair")
+    pivots = posts.groupBy("pair").agg(F.min("node").alias("b"))
+    near = posts.join(pivots, "pair").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    near = near.join(_side(traits, "a", "left"), "a").join(_side(traits, "b", "right"), "b")
     best = F.max(F.struct("matches", "b")).alias("best")
     near = _alike(near, percent).groupBy("a").agg(best).select("a", "best.b")
     links = _confirmed(near, docs, words, percent)
@@ -154,8 +164,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     open_lists = placed.groupBy("pair").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.min(F.struct("node", "root"))["root"].alias("home"))
     open_lists = open_lists.where("least != most").select("pair", "home")
     placed = written(placed.join(open_lists, "pair"), "open")
-    outside = _side(placed.where("root != home"), "a", "left", F.col("root").alias("root_a"))
-    others = _side(placed, "b", "right", F.col("root").alias("root_b"), (F.col("root") == F.col("home")).alias("at_home"))
+    placed = placed.join(traits, "node")
+    outside = _side(placed.where("root != home"), "a", "left", "pair", F.col("root").alias("root_a"))
+    others = _side(placed, "b", "right", "pair", F.col("root").alias("root_b"), (F.col("root") == F.col("home")).alias("at_home"))
     rest = outside.join(others, "pair").where("root_a != root_b AND (at_home OR a < b)")
     rest = _alike(rest, percent).select("a", "b").distinct()
     links = _confirmed(rest, docs, words, percent).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
