@@ -134,11 +134,9 @@ def test_null_title_matches_nothing(spark):
 
 
 def test_latest_visitor_tie_takes_greatest_name(spark):
-    # Two visitors at the same instant on the same dashboard; made up for the test.
+    # A made-up visit at the same instant as the last one of " Roy" on that dashboard.
     extra = [
-        {"org": "a", "id": 30, "user_id": 3, "dashboard_id": 10, "dttm": golden.ts("2024-02-25 12:00"),
-         "action": golden.VISIT, "synced_at": golden.ts("2024-04-01 00:00")},
-        {"org": "a", "id": 31, "user_id": 2, "dashboard_id": 10, "dttm": golden.ts("2024-02-25 12:00"),
+        {"org": "a", "id": 30, "user_id": 3, "dashboard_id": 10, "dttm": golden.ts("2024-02-29 00:00"),
          "action": golden.VISIT, "synced_at": golden.ts("2024-04-01 00:00")},
     ]
     m = golden.models(spark, logs_extra=extra)
@@ -146,12 +144,11 @@ def test_latest_visitor_tie_takes_greatest_name(spark):
         (F.col("role_name") == "Viewer") & (F.col("dashboard_title") == "Sales")
     ).collect()
     assert len(row) == 1
-    # 2024-02-29 00:00 by " Roy" is still later than the tie.
-    assert row[0].last_visited_by == " Roy"
+    assert row[0].last_visited_by == "Cy Fox"
     cells = m.dashboard_cells.where(
         (F.col("org") == "a") & (F.col("role_name") == "All") & (F.col("dashboard_title") == "Sales")
     ).collect()
-    assert cells[0].total_visits == 5
+    assert cells[0].total_visits == 4
 
 
 def test_no_logs_gives_empty_marts_with_schema(spark):

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from usagelens import schemas
 from usagelens.sources import tables
-from usagelens.sources.jdbc import stride_predicates
 
 
 def test_conform_ignores_extra_and_fails_on_missing(spark):
@@ -63,26 +62,6 @@ def test_current_log_takes_latest_version(spark):
     assert got == {("a", 1): (9, 1), ("b", 1): (2, 1), ("a", 2): (3, 7)}
 
 
-def test_stride_predicates_cover_every_value_once():
-    preds = stride_predicates("id", (10, 50), 4)
-    assert len(preds) == 4
-
-    def hits(v):
-        out = 0
-        for p in preds:
-            ok = False
-            for part in p.split(" OR "):
-                if part == "id IS NULL":
-                    ok = ok or v is None
-                elif v is not None:
-                    conds = part.split(" AND ")
-                    ok = ok or all(eval(c.replace("id", str(v))) for c in conds)
-            out += ok
-        return out
-
-    for v in [None, -5, 10, 19, 20, 29, 30, 39, 40, 49, 50, 1000]:
-        assert hits(v) == 1, v
-
 
 def test_read_source_fails_on_a_missing_column(spark, work_dir):
     import os

@@ -393,7 +393,8 @@ def safe_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def month_end_gap_visits(spark: SparkSession, root: str) -> DataFrame:
     """Qualified visits lost on a month's last day after midnight."""
-    return audits.month_end_gap_visits(models(spark, root).qualified)
+    m = models(spark, root)
+    return audits.month_end_gap_visits(m.current_visits, m.visible)
 
 
 def ungranted_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -421,7 +422,7 @@ def approx_dashboard_reach(spark: SparkSession, root: str) -> DataFrame:
 def monthly_visit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Visits per tenant and month at each step from the raw log to the counted figure."""
     m = models(spark, root)
-    return audits.monthly_visit_reconciliation(m.logs, m.current_visits, m.qualified, m.facts, m.metrics)
+    return audits.monthly_visit_reconciliation(m.logs, m.current_visits, m.visible, m.members, m.metrics)
 
 
 def tenant_slice_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Audits that explain where visits and references are lost on the way to the monthly figures.
 
-Most count first and join the counts; the month-end gap and the monthly reconciliation join visits.
+They count first and join the counts, so a hot user or dashboard is few rows in a join.
 """
 
 from __future__ import annotations
@@ -26,12 +26,17 @@ DROP_REASONS = (
 )
 
 
-def month_end_gap_visits(qualified: DataFrame) -> DataFrame:
-    """Qualified visits on a month's last day after 00:00:00, which count in no month."""
+def month_end_gap_visits(current: DataFrame, visible: DataFrame) -> DataFrame:
+    """Visits to visible dashboards on a month's last day after 00:00:00, which count in no month."""
+    counts = (
+        current.where(month_end_gap("dttm"))
+        .groupBy("org", "dashboard_id", month_start("dttm").alias("month_start_date"))
+        .agg(F.count(F.lit(1)).alias("_visits"))
+    )
     return (
-        qualified.where(month_end_gap("action_date"))
-        .groupBy("org", month_start("action_date").alias("month_start_date"))
-        .agg(F.count(F.lit(1)).alias("gap_visits"))
+        counts.join(visible.select("org", F.col("id").alias("dashboard_id")), ["org", "dashboard_id"])
+        .groupBy("org", "month_start_date")
+        .agg(F.sum("_visits").alias("gap_visits"))
     )
 
 
@@ -118,34 +123,33 @@ def approx_dashboard_reach(current: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def monthly_visit_reconciliation(
-    raw_logs: DataFrame, current: DataFrame, qualified: DataFrame, facts: DataFrame, metrics: DataFrame
+    raw_logs: DataFrame, current: DataFrame, visible: DataFrame, members: DataFrame, metrics: DataFrame
 ) -> DataFrame:
     """Where the monthly figure loses visits, per tenant and month.
 
     Counts, for each tenant and calendar month of the visit time: raw visit log rows,
     current visits (one version per ``(org, id)``), qualified visits (visible
     dashboard), member visits (the visitor holds a role) and the visits counted at the
-    (All, All) cell of the usage metrics. Every count is an aggregate per tenant and
-    month, so the joins meet small tables; missing counts are 0.
+    (All, All) cell of the usage metrics. Current visits are counted per user, dashboard
+    and month before they meet dashboards and members; missing counts are 0.
     """
-    def monthly(df: DataFrame, ts: str, name: str) -> DataFrame:
-        return (
-            df.where(F.col(ts).isNotNull())
-            .groupBy("org", month_start(ts).alias("month_start_date"))
-            .agg(F.count(F.lit(1)).alias(name))
-        )
+    month = month_start("dttm").alias("month_start_date")
+    timed = F.col("dttm").isNotNull()
+    raw = raw_logs.where(is_visit("action") & timed).groupBy("org", month).agg(F.count(F.lit(1)).alias("raw_visits"))
 
-    member_visits = facts.select("org", "action_id", "action_date").dropDuplicates(["org", "action_id"])
+    keyed = current.where(timed).groupBy("org", "user_id", "dashboard_id", month).agg(F.count(F.lit(1)).alias("_n"))
+    shown = visible.groupBy("org", F.col("id").alias("dashboard_id")).agg(F.count(F.lit(1)).alias("_shown"))
+    member = members.select("org", "user_id").distinct().withColumn("_member", F.lit(True))
+    steps = keyed.join(shown, ["org", "dashboard_id"], "left").join(member, ["org", "user_id"], "left")
+    steps = steps.groupBy("org", "month_start_date").agg(
+        F.sum("_n").alias("current_visits"),
+        F.sum(F.col("_n") * F.col("_shown")).alias("qualified_visits"),
+        F.sum(F.when(F.col("_member") & F.col("_shown").isNotNull(), F.col("_n"))).alias("member_visits"),
+    )
     counted = metrics.where((F.col("role_name") == F.lit(ALL)) & (F.col("dashboard_title") == F.lit(ALL))).select(
         "org", "month_start_date", F.col("total_visits").alias("counted_visits")
     )
-    parts = [
-        monthly(raw_logs.where(is_visit("action")), "dttm", "raw_visits"),
-        monthly(current, "dttm", "current_visits"),
-        monthly(qualified, "action_date", "qualified_visits"),
-        monthly(member_visits, "action_date", "member_visits"),
-        counted,
-    ]
+    parts = [raw, steps, counted]
     keys = parts[0].select("org", "month_start_date")
     for p in parts[1:]:
         keys = keys.unionByName(p.select("org", "month_start_date"))

@@ -47,22 +47,3 @@ def jdbc_source_scan(
         df = df.select(*[df[lowered[f.name.lower()]].alias(f.name) for f in schema.fields if f.name.lower() in lowered])
         df = conform(df, schema, table)
     return df
-
-
-def stride_predicates(column: str, bounds: tuple[int, int], n: int) -> list[str]:
-    """The WHERE clauses of the ``n`` range reads, for a source that takes predicates.
-
-    Together they cover every value exactly once: the first is open below and takes
-    NULLs, the last is open above.
-    """
-    lower, upper = bounds
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    if n == 1 or upper <= lower:
-        return ["1 = 1"]
-    stride = max((upper - lower) // n, 1)
-    cuts = [lower + stride * i for i in range(1, n)]
-    preds = [f"{column} < {cuts[0]} OR {column} IS NULL"]
-    preds += [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
-    preds.append(f"{column} >= {cuts[-1]}")
-    return preds
