@@ -124,6 +124,17 @@ def test_fingerprints_and_neighbours(spark, docs):
     assert 0.3 < got[0]["near"] < 1 and got[1]["near"] == 0 and got[4]["near"] == 1
 
 
+def test_fingerprints_cover_text_without_common_words(spark):
+    numbers = [f"n{k}" for k in range(40)]
+    table, prose = " ".join(numbers), "the cat sat on the mat "
+    texts = [table, " ".join([*numbers[:20], *reversed(numbers[20:])]), prose + table, prose + table[::-1], "\n".join(numbers)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["found"] for r in rows.orderBy("doc_id").select(spot_signatures.signatures(F.col("text")).alias("found")).collect()]
+    assert len(found[0]) == 39 and found[4] == found[0]
+    assert len(set(found[0]) & set(found[1])) == 19
+    assert len(found[2]) > 30 and len(set(found[2]) & set(found[3])) < 5
+
+
 def test_budget_goes_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert mixing.leaf_budgets(supply, {}, 100, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}

@@ -2,13 +2,15 @@
 
 Very common words stand close together in prose and rarely in menus, lists or adverts. Each
 such anchor word marks a spot, and the chain of the next two content words there is a
-signature. A document's fingerprint is the set of its signatures. Two fingerprints are compared by the
+signature. Tables, lists and other text without anchors would leave no trace, so every content word
+with no anchor among the few words before it is a spot too. A document's fingerprint is the set of its
+signatures and covers the whole text. Two fingerprints are compared by the
 Jaccard likeness of the sets. Sets whose lengths differ too much can't reach a threshold,
 so a search only compares neighbouring length classes, through signatures rare enough that
 any two sets above the threshold share one.
 
-Defined results: the start of a text counts as an anchor, so every text with two content
-words has a signature. A text with fewer has itself as its only signature, null like empty. Equal
+Defined results: every content word before the first anchor is a spot, so every text with two
+content words has a signature. A text with fewer has itself as its only signature, null like empty. Equal
 texts have equal fingerprints.
 """
 
@@ -27,6 +29,8 @@ ANCHORS = (
     "el los las que y una es"
 ).split()
 MARK = "\\x01"
+#: Content words after an anchor beyond which each further one is a spot.
+REACH = 8
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
@@ -34,7 +38,12 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     known = F.lower(F.coalesce(text, F.lit("")))
     word = rf"(?<!\S)(?:{'|'.join(anchors)})(?:\s+|\z)"
     marked = F.concat(F.lit("\x01"), F.regexp_replace(known, word, "\x01"))
-    chains = F.regexp_extract_all(marked, F.lit(rf"{MARK}(?=\s*([^\s{MARK}]+[\s{MARK}]+[^\s{MARK}]+))"), 1)
+    content = rf"[^\s{MARK}]++"
+    # \G goes on from the last match, so a run of spots ends at the next anchor.
+    far = rf"(\A{MARK}\s*+{content}|{MARK}(?:\s*+{content}){{{REACH}}}|\G{content})(\s*+)(?={content})"
+    marked = F.regexp_replace(marked, far, "$1$2\x01")
+    chains = F.regexp_extract_all(marked, F.lit(rf"{MARK}(?=\s*+({content}[\s{MARK}]++{content}))"), 1)
+    chains = F.transform(chains, lambda c: F.regexp_replace(c, rf"[\s{MARK}]+", " "))
     chains = F.when(F.size(chains) > 0, chains).otherwise(F.array(known))
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
 
