@@ -135,6 +135,31 @@ def test_fingerprints_cover_text_without_common_words(spark):
     assert len(found[2]) > 30 and len(set(found[2]) & set(found[3])) < 5
 
 
+def test_similar_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spot_signatures, "LIST_PART", 7)
+    monkeypatch.setattr(spot_signatures, "LONG_LIST", 5)
+    draw = random.Random(5)
+    sets = [set(), {1}, {1}]
+    for size in (1, 2, 4, 5, 6, 10, 30, 80):
+        for _ in range(4):
+            base = {draw.randrange(-500, 500) for _ in range(size)} | {7}
+            for _ in range(12):
+                kept = {s for s in base if draw.random() > 0.12}
+                sets.append(kept | {draw.randrange(-500, 500) for _ in range(draw.randrange(1 + size // 8))})
+    draw.shuffle(sets)
+    docs = spark.createDataFrame([(n, sorted(s)) for n, s in enumerate(sets)], "doc_id long, found array<int>")
+    for percent in (60, 80):
+        group = list(range(len(sets)))
+        for a, b in combinations(range(len(sets)), 2):
+            alike = sets[a] == sets[b] or 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+            if alike and group[a] != group[b]:
+                least, most = sorted((group[a], group[b]))
+                group = [least if g == most else g for g in group]
+        want = {(n, g) for n, g in enumerate(group) if group.count(g) > 1}
+        assert {tuple(r) for r in spot_signatures.similar_groups(docs, percent).collect()} == want
+    assert spot_signatures.similar_groups(docs.limit(0)).count() == 0
+
+
 def test_budget_goes_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert mixing.leaf_budgets(supply, {}, 100, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}

@@ -5,22 +5,35 @@ such anchor word marks a spot, and the chain of the next two content words there
 signature. Tables, lists and other text without anchors would leave no trace, so every content word
 with no anchor among the few words before it is a spot too. A document's fingerprint is the set of its
 signatures and covers the whole text. Two fingerprints are compared by the
-Jaccard likeness of the sets. Sets whose lengths differ too much can't reach a threshold,
-so a search only compares neighbouring length classes, through signatures rare enough that
-any two sets above the threshold share one.
+Jaccard likeness of the sets.
+
+The search for near-duplicates finds every pair above a threshold without comparing all:
+
+1. Documents with equal sets form a class, which takes part once.
+2. All sets are put in one order, rare signatures first. Two sets that are alike enough share SHARED
+   signatures within their first few, so only these are posted.
+3. Sets whose lengths differ too much can't be alike enough, so a posting only meets those in its own
+   and the neighbouring length classes.
+4. Long lists are first dealt at random into small parts, a few times over, and only members of a part are
+   compared. This joins most of a large group. Then members of a list that are still in different groups are compared,
+   long lists in several tasks.
+5. Pairs that share enough postings are confirmed on the full sets.
 
 Defined results: every content word before the first anchor is a spot, so every text with two
 content words has a signature. A text with fewer has itself as its only signature, null like empty. Equal
-texts have equal fingerprints.
+texts have equal fingerprints and are in one group, and so are all texts without words. In the search, rows with
+equal ids count as one document, and rows without an id are left out.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.components import components, written
+
 #: Very common words of English, German, French and Spanish.
 ANCHORS = (
     "a an the of and to in is was "
@@ -31,6 +44,15 @@ ANCHORS = (
 MARK = "\\x01"
 #: Content words after an anchor beyond which each further one is a spot.
 REACH = 8
+#: Postings that two sets must share to be compared, or all of the shorter one's if it has fewer.
+SHARED = 3
+#: Counters of how common signatures are; signatures that share one count as equally common.
+COUNTERS = 1 << 16
+#: Members of a list from which on it is first compared in parts of at most about so many, and how often it is dealt.
+LONG_LIST = 64
+DEALS = 3
+#: Members of a list compared in one task.
+LIST_PART = 1000
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
@@ -57,3 +79,88 @@ def likeness(left: Column, right: Column) -> Column:
     """Jaccard likeness of two sets of signatures, 0 to 1."""
     shared = F.size(F.array_intersect(left, right))
     return shared / (F.size(left) + F.size(right) - shared)
+
+
+def _commonness(classes: DataFrame) -> DataFrame:
+    """One row with an array of how many sets have a signature of each counter."""
+    posted = classes.select(F.explode("found").alias("signature"))
+    counted = posted.groupBy(F.pmod("signature", F.lit(COUNTERS)).alias("counter")).count()
+    counts = {r["counter"]: r["count"] for r in counted.collect()}
+    text = ",".join(str(counts.get(k, 0)) for k in range(COUNTERS))
+    return classes.sparkSession.range(1).select(F.split(F.lit(text), ",").cast("array<long>").alias("common"))
+
+
+def _postings(classes: DataFrame, percent: int) -> DataFrame:
+    """The first signatures of each set, with its size, length class and the postings it must share."""
+    least = F.ceil(F.col("size") * percent / 100).cast("int")
+    needed = F.least(F.lit(SHARED), least)
+    ranked = F.transform("found", lambda s: F.struct(F.get("common", F.pmod(s, F.lit(COUNTERS))).alias("n"), s.alias("signature")))
+    first = F.slice(F.sort_array(ranked), F.lit(1), F.col("size") - least + needed)
+    # Lengths within the threshold differ by at most one class; the margin is for rounding.
+    length = F.floor(F.log("size") / (math.log(100 / percent) + 1e-9)).cast("int")
+    posts = classes.crossJoin(F.broadcast(_commonness(classes)))
+    return posts.select("node", "size", length.alias("length"), needed.alias("needed"), F.explode(first["signature"]).alias("signature"))
+
+
+def _met(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of close enough lengths with the postings they share (``n``) and must share (``needed``)."""
+    close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.where(close).groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("needed_a", "needed_b")).alias("needed"))
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike enough."""
+    pairs = pairs.select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("found").alias(f"found_{side}")), side)
+    shared = F.size(F.array_intersect("found_a", "found_b"))
+    union = F.size("found_a") + F.size("found_b") - shared
+    return written(pairs.where(100 * shared >= percent * union).select("a", "b").distinct(), "links")
+
+
+def _side(posts: DataFrame, name: str, *more: str | Column) -> DataFrame:
+    """Postings named as one side of a pair."""
+    return posts.select("signature", F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "needed")], *more)
+
+
+def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", found: str = "found") -> DataFrame:
+    """``doc_id`` and ``group_id`` of every document that has a near-duplicate.
+
+    Documents are linked if their sets of signatures have at least ``percent`` percent (1 to 99) of their
+    union in common. A group holds all that links lead to, and its id is the least of its documents'.
+    """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(found).alias("found")).where("doc_id IS NOT NULL")
+    digest = F.struct(F.xxhash64("found").alias("one"), F.xxhash64(F.lit(1), "found").alias("two"))
+    docs = written(docs.withColumn("digest", digest), "signatures")
+    classes = docs.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("found").alias("found"))
+    classes = written(classes.withColumn("size", F.size("found")), "classes")
+    posts = _postings(classes, percent)
+    lists = posts.groupBy("signature").agg(F.count("*").alias("members")).where("members > 1")
+    posts = written(posts.join(lists, "signature"), "postings")
+
+    # The number of parts is a power of two, so sets that meet in one list also meet in others.
+    parts = F.pow(2, F.ceil(F.log2(F.col("members") / LONG_LIST))).cast("long")
+    long = posts.where(F.col("members") > LONG_LIST).withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(DEALS))))
+    drawn = F.pmod(F.xxhash64("node", "deal"), parts).alias("part")
+    near = _side(long, "a", "deal", drawn).join(_side(long, "b", "deal", drawn), ["signature", "deal", "part"]).where("a < b")
+    links = _confirmed(_met(near, percent).where("n >= needed"), classes, percent)
+
+    placed = posts.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    open_lists = placed.groupBy("signature").agg(F.min("root").alias("home"), F.max("root").alias("most")).where("home != most")
+    placed = written(placed.join(open_lists.select("signature", "home"), "signature"), "open")
+    parts = F.ceil(F.col("members") / LIST_PART).cast("int")
+    reached = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
+    part = F.pmod(F.xxhash64("node"), parts).cast("int").alias("part")
+    outside = _side(placed.where("root != home"), "a", F.col("root").alias("root_a"), part, reached)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    others = _side(placed, "b", F.col("root").alias("root_b"), (F.col("root") == F.col("home")).alias("at_home"), "length", every_part)
+    rest = outside.join(others, ["signature", "length", "part"]).where("root_a != root_b AND (at_home OR a < b)")
+    ordered = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    rest = _met(rest.withColumns(ordered), percent).where("n >= needed")
+    links = links.unionByName(_confirmed(rest, classes, percent))
+
+    roots = components(links)
+    members = docs.select("doc_id", "digest").distinct().join(classes.select("digest", "node"), "digest")
+    members = members.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.max("doc_id").alias("most")).where("group_id != most")
+    return written(members.join(groups, "root").groupBy("doc_id").agg(F.min("group_id").alias("group_id")), "groups")
