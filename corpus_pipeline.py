@@ -17,8 +17,8 @@ from usagelens.session import fresh_dir
 
 #: Least probability of a document's language. A guess among four languages has 0.25.
 LEAST_SCORE = 0.35
-#: Part of the tokens that the mix takes.
-MIX_SHARE = 0.8
+#: Size of the mix as a part of all tokens, and how often it may take a document.
+MIX_SHARE, MIX_EPOCHS = 1.0, 4
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,8 +36,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents drawn to the target weights of domains, languages and sources, each at most once."""
-    return mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=MIX_SHARE).select(*docs.columns)
+    """Documents drawn to the target weights of domains, languages and sources, those of small domains repeatedly."""
+    return mixing.mix(docs, mix_levels(), MIX_WEIGHTS, share=MIX_SHARE, epochs=MIX_EPOCHS).select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

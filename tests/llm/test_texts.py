@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from usagelens.llm import bpe, language_id, mixing, neighbours, spot_signatures, token_counts
 from usagelens.llm.components import components
 from usagelens.llm.near_duplicates import near_duplicates
@@ -174,3 +175,10 @@ def test_mix_meets_budgets_and_repeats_small_sources(spark):
     counts = {tuple(r)[:2]: r["count"] for r in drawn.groupBy("source", "epoch").count().collect()}
     assert counts == {("big", 1): 400, (None, 1): 200, (None, 2): 200}
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}, {}, share=0.4).count() == 0
+
+
+def test_pipeline_meets_the_target_weights(spark):
+    sources = ["src1"] * 600 + ["src15"] * 150 + ["src18"] * 50
+    docs = spark.createDataFrame([(n, "x" * 40, "en", s) for n, s in enumerate(sources)], "doc_id long, text string, lang string, source string")
+    drawn = corpus_pipeline.weighted_sources(spark, docs, "")
+    assert {r["source"]: r["count"] for r in drawn.groupBy("source").count().collect()} == {"src1": 480, "src15": 240, "src18": 80}
