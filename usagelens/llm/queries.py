@@ -1,6 +1,6 @@
 """Runnable jobs over a folder of corpus tables: each takes (spark, root) and returns a DataFrame.
 
-``root`` holds documents, pages, embeddings and conversations as Parquet tables.
+``root`` holds documents, labels, benchmark, pages, embeddings and conversations as Parquet tables.
 Tokenizer files are read from the folder that TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import bpe, language_id, mixing, near_duplicates, nearest, neighbours, spot_signatures, token_counts, url_filters
+from usagelens.llm import bpe, importance, language_id, mixing, near_duplicates, nearest, neighbours, quality, spot_signatures, token_counts
+from usagelens.llm import url_filters, vector_codes
+from usagelens.llm.components import written
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -120,3 +122,29 @@ def mix_levels() -> dict[str, Column]:
 def weighted_mix(spark: SparkSession, root: str) -> DataFrame:
     """A training mix of as many tokens as the corpus has, small domains repeated up to four times."""
     return mixing.mix(_table(spark, root, "documents"), mix_levels(), MIX_WEIGHTS, share=1.0, epochs=4)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 16-part code of every vector, its squared error, and the error summed over its label."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes.compress(vectors, dimensions=64, key="vec_id", vector="embedding")
+    coded = written(coded, "vector-codes")
+    sums = coded.groupBy(F.col("label").alias("known")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("known"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.digest()).alias("codebooks_sha256")
+    )
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the five percent drawn by it."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return importance.resample(docs, _table(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.fit(docs, _table(spark, root, "labels").where(~held_out))
+    rated = quality.rate(docs, model)
+    return rated.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
