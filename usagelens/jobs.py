@@ -18,7 +18,7 @@ from usagelens.functions import all_label as all_label_col
 from usagelens.functions import full_name as full_name_col
 from usagelens.functions import safe_ratio as ratio_col
 from usagelens.operators.access import ungranted_visits as ungranted
-from usagelens.operators import audits, calendar, marts, reports, staging, visits
+from usagelens.operators import audits, calendar, cohorts, marts, reports, staging, summaries, visits
 from usagelens.operators import filters as flt
 from usagelens.plans.build import build_marts
 from usagelens.plans.models import Options, UsageModels
@@ -456,3 +456,32 @@ def broken_references(spark: SparkSession, root: str) -> DataFrame:
     names = {"logs": "logs", "users": "ab_user", "roles": "ab_role", "user_roles": "ab_user_role"}
     names |= {"dashboards": "dashboards", "dashboard_roles": "dashboard_roles"}
     return audits.broken_references({name: read_source(spark, root, kind) for kind, name in names.items()})
+
+
+def late_visit_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per tenant and month that the daily incremental load never picks up."""
+    return audits.late_visit_losses(read_source(spark, root, "logs"))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Users by the month of their first visit, and how many of them came in each later month."""
+    m = models(spark, root)
+    return cohorts.user_retention(m.current_visits, m.visible, m.members)
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to a fresh folder and read back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate visitors of the last 7 and 28 days per tenant and day, from stored daily summaries."""
+    return summaries.rolling_visitors(_stored(summaries.daily_visitors(models(spark, root).current_visits), "daily-visitors"))
+
+
+def dashboard_load_times(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of load times per dashboard and month, from stored daily summaries."""
+    daily = _stored(summaries.daily_load_times(read_source(spark, root, "logs")), "daily-load-times")
+    return summaries.load_times(daily, month_start("load_date"), "month_start_date")

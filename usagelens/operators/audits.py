@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import ALL, activity_flag, is_visit, month_end_gap, month_start
@@ -194,3 +194,28 @@ def broken_references(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, checks)
+
+
+def late_visit_losses(logs: DataFrame, load_hour: int = 2) -> DataFrame:
+    """Visits per tenant and month, and how many of them the daily incremental load never picks up.
+
+    A load runs every day at ``load_hour``. It takes the rows that arrived since the one before, but only those later than every
+    visit time of the tenant that arrived earlier. A visit is lost if none of its rows is taken. Visits count in the
+    month of their latest time; those without a time and rows without a delivery time are left out.
+
+    What a load compares with is a running maximum over the tenant's daily maxima: tenants times days, which are broadcast
+    to the log. No window sees the rows of a tenant.
+    """
+    arrival = F.date_add((F.col("synced_at") - F.expr(f"INTERVAL {load_hour} HOURS")).cast("date"), 1)
+    rows = logs.where(is_visit("action") & F.col("dttm").isNotNull() & F.col("synced_at").isNotNull())
+    rows = rows.select("org", "id", "dttm", arrival.alias("_load"))
+    latest = rows.groupBy("org", "_load").agg(F.max("dttm").alias("_latest"))
+    before = Window.partitionBy("org").orderBy("_load").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select("org", "_load", F.max("_latest").over(before).alias("_mark"))
+    taken = F.col("_mark").isNull() | (F.col("dttm") > F.col("_mark"))
+    visits = rows.join(F.broadcast(marks), ["org", "_load"]).groupBy("org", "id").agg(
+        month_start(F.max("dttm")).alias("month_start_date"), F.bool_or(taken).alias("_taken")
+    )
+    return visits.groupBy("org", "month_start_date").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(~F.col("_taken")).alias("lost_visits")
+    )

@@ -639,3 +639,49 @@ BROKEN_REFERENCES_SQL = " UNION ALL ".join(
         ("logs", "dashboard_id", "dashboards"),
     ]
 )
+
+USER_RETENTION_SQL = CHAIN + """,
+seen AS (
+    SELECT DISTINCT org, user_id, CAST(date_trunc('month', action_date) AS DATE) AS m
+    FROM facts WHERE action_date IS NOT NULL
+),
+firsts AS (SELECT org, user_id, min(m) AS cohort_month FROM seen GROUP BY org, user_id),
+sizes AS (SELECT org, cohort_month, count(*) AS cohort_users FROM firsts GROUP BY org, cohort_month)
+SELECT s.org, f.cohort_month, s.m AS month_start_date, z.cohort_users, count(*) AS active_users,
+       count(*) / z.cohort_users AS retention
+FROM seen s JOIN firsts f ON f.org = s.org AND f.user_id = s.user_id
+JOIN sizes z ON z.org = s.org AND z.cohort_month = f.cohort_month
+GROUP BY s.org, f.cohort_month, s.m, z.cohort_users
+"""
+
+LATE_VISIT_LOSSES_SQL = f"""
+WITH counted AS (
+    SELECT org, id, dttm, CAST(date_trunc('day', synced_at - INTERVAL 2 HOURS) AS DATE) AS arrived
+    FROM logs WHERE action = {VISIT} AND dttm IS NOT NULL
+),
+judged AS (
+    SELECT c.*, max(dttm) OVER (
+        PARTITION BY org ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark
+    FROM counted c
+),
+visits AS (
+    SELECT org, id, max(dttm) AS dttm, bool_or(mark IS NULL OR dttm > mark) AS taken FROM judged GROUP BY org, id
+)
+SELECT org, CAST(date_trunc('month', dttm) AS DATE) AS month_start_date, count(*) AS visits,
+       count(*) FILTER (NOT taken) AS lost_visits
+FROM visits GROUP BY ALL
+"""
+
+# Exact distinct visitors of the last 7 and 28 days, to measure the estimates by.
+ROLLING_VISITORS_SQL = CHAIN + """,
+seen AS (
+    SELECT DISTINCT org, user_id, CAST(dttm AS DATE) AS d FROM current_visits WHERE user_id IS NOT NULL AND dttm IS NOT NULL
+),
+reached AS (
+    SELECT org, user_id, age, CAST(d + age AS DATE) AS activity_date
+    FROM (SELECT *, max(d) OVER (PARTITION BY org) AS last FROM seen), (SELECT CAST(range AS INTEGER) AS age FROM range(28))
+    WHERE d + age <= last
+)
+SELECT org, activity_date, count(DISTINCT user_id) FILTER (age < 7) AS visitors_7d, count(DISTINCT user_id) AS visitors_28d
+FROM reached GROUP BY ALL
+"""
