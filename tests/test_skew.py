@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from usagelens.operators.skew import skew_join, skew_left_join_right_hot
+from usagelens.operators.skew import hot_keys, skew_join, skew_left_join_right_hot
 
 
 def _frames(spark):
@@ -25,14 +25,14 @@ def _rows(df):
 def test_skew_join_equals_plain_join(spark, how):
     big, small = _frames(spark)
     plain = big.join(small, ["org", "k"], how)
-    salted = skew_join(big, small, ["org", "k"], how, min_rows=5, buckets=4)
+    salted = skew_join(big, small, ["org", "k"], how, min_rows=5)
     assert _rows(salted.select(*plain.columns)) == _rows(plain)
 
 
 def test_left_join_with_hot_right_side(spark):
     big, small = _frames(spark)
     plain = small.join(big, ["org", "k"], "left")
-    salted = skew_left_join_right_hot(small, big, ["org", "k"], min_rows=5, buckets=4)
+    salted = skew_left_join_right_hot(small, big, ["org", "k"], min_rows=5)
     assert _rows(salted.select(*plain.columns)) == _rows(plain)
 
 
@@ -41,11 +41,17 @@ def test_hot_rows_spread_over_salts(spark):
     from usagelens.operators import skew
 
     hot = skew.hot_keys(big, ["org", "k"], 5)
-    salted = skew._salted(big, hot, ["org", "k"], 4)
+    salted = skew._salted(big, hot, ["org", "k"])
     salts = {r[0] for r in salted.where("org = 'a' AND k = 1").select("_salt").collect()}
     assert len(salts) > 1
 
 
+def test_hotter_keys_get_more_salts(spark):
+    rows = [("a", 1)] * 1000 + [("a", 2)] * 100 + [("a", 3)] * 10 + [("a", 4)] * 9
+    found = hot_keys(spark.createDataFrame(rows, "org string, k long"), ["org", "k"], 10)
+    assert {r["k"]: r["_salts"] for r in found.collect()} == {1: 101, 2: 11, 3: 2}
+
+
 def test_hot_key_holding_a_third_of_rows_is_spread(spark):
     # A made-up visit table where one user holds a third of all rows.
     from pyspark.sql import functions as F
@@ -64,7 +70,7 @@ def test_hot_key_holding_a_third_of_rows_is_spread(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = skew_join(big, small, ["org", "k"], "inner", min_rows=1_000, buckets=16)
+        joined = skew_join(big, small, ["org", "k"], "inner", min_rows=1_000)
         sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
         plain = big.join(small, ["org", "k"], "inner")
         plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id()).count().collect()]

@@ -9,6 +9,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from usagelens.functions import all_label as all_label_col
 from usagelens.functions import full_name as full_name_col
 from usagelens.functions import safe_ratio as ratio_col
 from usagelens.operators.access import ungranted_visits as ungranted
-from usagelens.operators import audits, calendar, cohorts, marts, reports, staging, summaries, visits
+from usagelens.operators import audits, calendar, cohorts, impact, marts, reports, staging, summaries, visits
 from usagelens.operators import filters as flt
 from usagelens.plans.build import build_marts
 from usagelens.plans.models import Options, UsageModels
@@ -26,6 +28,8 @@ from usagelens.session import fresh_dir
 from usagelens.sources import sinks
 from usagelens.sources.tables import read_source, tenant_dimension, tenant_source_check as source_check
 
+log = logging.getLogger(__name__)
+
 # The tenant used by the row-level security example; slugs are text even when numeric.
 EXAMPLE_TENANT = "2048"
 # Default single-choice filter values of the dashboard's role and dashboard filters.
@@ -33,6 +37,8 @@ EXAMPLE_ROLE = "Viewer"
 # Half-open example range for the time filter.
 RANGE_START = "2025-01-01 00:00:00"
 RANGE_END = "2025-07-01 00:00:00"
+# The day on which the figures that a later build is compared with were published.
+PUBLISHED = "2025-07-01"
 
 
 def models(spark: SparkSession, root: str, **options) -> UsageModels:
@@ -485,3 +491,37 @@ def dashboard_load_times(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of load times per dashboard and month, from stored daily summaries."""
     daily = _stored(summaries.daily_load_times(read_source(spark, root, "logs")), "daily-load-times")
     return summaries.load_times(daily, month_start("load_date"), "month_start_date")
+
+
+def delivery_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a tenant's log delivery was unusually small or large."""
+    return audits.delivery_anomalies(read_source(spark, root, "logs"))
+
+
+def dataset_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Charts, dashboards and users that depend on each dataset; warns of layouts that can't be read."""
+    m = models(spark, root)
+    unreadable = impact.unreadable_layouts(m.dashboards).count()
+    if unreadable:
+        log.warning("%d dashboards have a layout that can't be read; unreadable_layouts lists them", unreadable)
+    return impact.dataset_impact(read_source(spark, root, "slices"), m.dashboards, m.current_visits)
+
+
+def unreadable_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboards whose layout can't be read, so that what they depend on is unknown."""
+    return impact.unreadable_layouts(read_source(spark, root, "dashboards"))
+
+
+def metric_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Figures of closed months that changed since they were published.
+
+    The metrics of the log as it had arrived by then and as it is now are stored as two versions and compared.
+    """
+    out, stored = fresh_dir(spark, "restatements"), []
+    for version in (1, 2):
+        m = models(spark, root)
+        if version == 1:
+            m.logs = m.logs.where(F.col("synced_at") < F.lit(PUBLISHED).cast("timestamp_ntz"))
+        path = sinks.versioned_table_sink(m.metrics, out, "usage_prod", "user_metrics", version)
+        stored.append(sinks.read_partitioned(spark, path, m.metrics.schema))
+    return audits.restated_cells(*stored, PUBLISHED)

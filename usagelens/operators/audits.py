@@ -219,3 +219,51 @@ def late_visit_losses(logs: DataFrame, load_hour: int = 2) -> DataFrame:
     return visits.groupBy("org", "month_start_date").agg(
         F.count(F.lit(1)).alias("visits"), F.count_if(~F.col("_taken")).alias("lost_visits")
     )
+
+
+def delivery_anomalies(logs: DataFrame, days: int = 14, deviations: int = 3) -> DataFrame:
+    """Days on which a tenant's log delivery was unusually small or large.
+
+    A day's delivery is judged by the ``days`` before it: it is abnormal if it differs from their mean by more than
+    ``deviations`` sample standard deviations. Both sides are compared as whole numbers, so rounding decides nothing. A
+    tenant is judged up to the last delivery of any tenant, also after its own deliveries end. The windows run over
+    one row per tenant and day.
+    """
+    counts = logs.groupBy("org", F.col("synced_at").cast("date").alias("delivery_date")).agg(F.count(F.lit(1)).alias("delivered_rows"))
+    counts = counts.where("delivery_date IS NOT NULL")
+    first = counts.groupBy("org").agg(F.min("delivery_date").alias("_first"))
+    last = counts.agg(F.max("delivery_date").alias("_last"))
+    calendar = first.crossJoin(F.broadcast(last)).select("org", "_first", F.explode(F.sequence("_first", "_last")).alias("delivery_date"))
+    rows = F.coalesce("delivered_rows", F.lit(0)).cast("decimal(18,0)")
+    daily = calendar.join(counts, ["org", "delivery_date"], "left").withColumn("_rows", rows)
+    before = Window.partitionBy("org").orderBy("delivery_date").rowsBetween(-days, -1)
+    whole = lambda column: column.cast("decimal(38,0)")
+    judged = daily.withColumns({"_sum": whole(F.sum("_rows").over(before)), "_squares": whole(F.sum(whole(F.col("_rows") * F.col("_rows"))).over(before))})
+    off = whole(days * F.col("_rows") - F.col("_sum"))
+    spread = whole(days * F.col("_squares")) - whole(F.col("_sum") * F.col("_sum"))
+    abnormal = whole(off * off) * (days - 1) > spread * (days * deviations**2)
+    return judged.where((F.date_diff("delivery_date", "_first") >= days) & abnormal).select(
+        "org", "delivery_date", F.col("_rows").cast("long").alias("delivered_rows"), (F.col("_sum").cast("double") / days).alias("expected_rows")
+    )
+
+
+#: What identifies a cell of the usage metrics, and the counts by which two builds are compared.
+CELL = ("org", "role_name", "dashboard_title", "month_start_date")
+CELL_COUNTS = ("total_users", "total_visits", "active_users")
+
+
+def restated_cells(old: DataFrame, new: DataFrame, closed_before: str) -> DataFrame:
+    """Cells of months that ended before a day and that a later build added, removed or changed.
+
+    Both builds' metrics meet in one aggregate by cell, in which NULL titles are equal.
+    """
+    def side(metrics: DataFrame, name: str, other: str) -> DataFrame:
+        closed = metrics.where(F.col("month_end_date") < F.lit(closed_before).cast("date"))
+        figures = F.struct(*CELL_COUNTS).alias(name)
+        return closed.select(*CELL, figures).withColumn(other, F.lit(None).cast(closed.select(figures).schema[0].dataType))
+
+    cells = side(old, "_old", "_new").unionByName(side(new, "_new", "_old"))
+    cells = cells.groupBy(*CELL).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    figures = [F.col(f"_{side}.{c}").alias(f"{side}_{c}") for c in CELL_COUNTS for side in ("old", "new")]
+    return cells.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(*CELL, change.alias("change"), *figures)

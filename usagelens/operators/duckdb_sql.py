@@ -685,3 +685,43 @@ reached AS (
 SELECT org, activity_date, count(DISTINCT user_id) FILTER (age < 7) AS visitors_7d, count(DISTINCT user_id) AS visitors_28d
 FROM reached GROUP BY ALL
 """
+
+DELIVERY_ANOMALIES_SQL = """
+WITH counts AS (SELECT org, CAST(synced_at AS DATE) AS d, count(*) AS n FROM logs GROUP BY ALL),
+days AS (
+    SELECT org, first, CAST(unnest(generate_series(CAST(first AS TIMESTAMP), CAST(last AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+    FROM (SELECT org, min(d) AS first FROM counts GROUP BY org), (SELECT max(d) AS last FROM counts)
+),
+filled AS (SELECT y.org, y.first, y.d, CAST(coalesce(c.n, 0) AS HUGEINT) AS n FROM days y LEFT JOIN counts c ON c.org = y.org AND c.d = y.d),
+judged AS (
+    SELECT *, sum(n) OVER w AS s, sum(n * n) OVER w AS q
+    FROM filled WINDOW w AS (PARTITION BY org ORDER BY d ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT org, d AS delivery_date, CAST(n AS BIGINT) AS delivered_rows, CAST(s AS DOUBLE) / 14 AS expected_rows
+FROM judged WHERE d - first >= 14 AND (14 * n - s) * (14 * n - s) * 14 * 13 > 9 * 14 * 14 * (14 * q - s * s)
+"""
+
+DATASET_IMPACT_SQL = CHAIN + """,
+layouts AS (
+    SELECT org, id, CAST(position_json AS JSON) AS layout FROM dashboards
+    WHERE json_valid(position_json) AND json_type(position_json) = 'OBJECT'
+),
+parts AS (SELECT l.org, l.id, e.value AS member FROM layouts l, json_each(l.layout) e),
+shown AS (
+    SELECT DISTINCT org, id AS dashboard_id, TRY_CAST(json_extract_string(member, '$.meta.chartId') AS BIGINT) AS slice_id
+    FROM parts WHERE json_extract_string(member, '$.type') = 'CHART'
+),
+uses AS (
+    SELECT DISTINCT s.org, s.datasource_name, h.dashboard_id
+    FROM slices s JOIN shown h ON h.org = s.org AND h.slice_id = s.id
+),
+used AS (
+    SELECT u.org, u.datasource_name, count(DISTINCT u.dashboard_id) AS dashboards, count(v.id) AS visits,
+           count(DISTINCT v.user_id) AS visitors, max(v.dttm) AS last_visited_at
+    FROM uses u LEFT JOIN current_visits v ON v.org = u.org AND v.dashboard_id = u.dashboard_id GROUP BY ALL
+),
+datasets AS (SELECT org, datasource_name, count(*) AS charts FROM slices GROUP BY ALL)
+SELECT d.org, d.datasource_name, d.charts, coalesce(dashboards, 0) AS dashboards, coalesce(visits, 0) AS visits,
+       coalesce(visitors, 0) AS visitors, last_visited_at
+FROM datasets d LEFT JOIN used u ON u.org = d.org AND u.datasource_name IS NOT DISTINCT FROM d.datasource_name
+"""

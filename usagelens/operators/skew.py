@@ -3,10 +3,10 @@
 A shuffle join sends every row of a key to one task. A kiosk account or a tenant's
 home dashboard can hold a third of all visits, so the joins that carry unaggregated
 visits go through :func:`skew_join`: keys with at least ``min_rows`` rows on the large
-side are found by a map-side-combined count, the large side's rows of those keys are
-spread over ``buckets`` salts by a hash of their own columns (deterministic, so a lost
-task recomputes the same split), and the other side's rows of those keys are copied
-once per salt. Keys below the threshold keep salt 0 and join as usual.
+side are found by a map-side-combined count. The large side's rows of such a key are
+spread over as many salts as leave less than ``min_rows`` rows in each, by a hash of their own columns
+(deterministic, so a lost task recomputes the same split), and the other side's rows of the key are
+copied once per salt. Keys below the threshold keep salt 0 and join as usual.
 
 The hot-key table is broadcast: it holds at most ``rows / min_rows`` keys, a bound that
 follows from its definition rather than from the data. Which keys are salted never
@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_ROWS = 1_000_000
-DEFAULT_BUCKETS = 32
 
 _SALT = "_salt"
-_HOT = "_hot"
+_SALTS = "_salts"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """Keys of ``df`` that hold at least ``min_rows`` rows (NULL keys excluded)."""
+    """Keys of ``df`` that hold at least ``min_rows`` rows (NULL keys excluded), with their number of salts."""
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
@@ -40,21 +39,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
         .groupBy(*keys)
         .count()
         .where(F.col("count") >= F.lit(min_rows))
-        .select(*keys, F.lit(True).alias(_HOT))
+        .select(*keys, (F.floor(F.col("count") / F.lit(min_rows)) + 1).cast("int").alias(_SALTS))
     )
 
 
-def _salted(df: DataFrame, hot: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    marked = df.join(F.broadcast(hot), list(keys), "left")
+def _salted(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salt = F.when(F.col(_HOT), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
-    return marked.withColumn(_SALT, salt).drop(_HOT)
+    salt = F.coalesce(F.pmod(row_hash, F.col(_SALTS)), F.lit(0)).cast("int")
+    return df.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salt).drop(_SALTS)
 
 
-def _replicated(df: DataFrame, hot: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    marked = df.join(F.broadcast(hot), list(keys), "left")
-    salts = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return marked.withColumn(_SALT, F.explode(salts)).drop(_HOT)
+def _replicated(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
+    return df.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, F.explode(salts)).drop(_SALTS)
 
 
 def skew_join(
@@ -63,7 +60,6 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     min_rows: int = DEFAULT_MIN_ROWS,
-    buckets: int = DEFAULT_BUCKETS,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(other, on, how)`` with the hot keys of ``large`` salted.
@@ -79,11 +75,11 @@ def skew_join(
     keys = list(on)
     if hot is None:
         hot = hot_keys(large, keys, min_rows)
-    hot_cols = [c for c in hot.columns if c != _HOT]
+    hot_cols = [c for c in hot.columns if c != _SALTS]
     if not set(hot_cols) <= set(keys):
         raise ValueError("hot-key columns must be join keys")
-    left = _salted(large, hot, hot_cols, buckets)
-    right = _replicated(other, hot, hot_cols, buckets)
+    left = _salted(large, hot, hot_cols)
+    right = _replicated(other, hot, hot_cols)
     return left.join(right, keys + [_SALT], how).drop(_SALT)
 
 
@@ -92,7 +88,6 @@ def skew_left_join_right_hot(
     right: DataFrame,
     on: Sequence[str],
     min_rows: int = DEFAULT_MIN_ROWS,
-    buckets: int = DEFAULT_BUCKETS,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, "left")`` when the hot keys are on the right side.
@@ -103,7 +98,7 @@ def skew_left_join_right_hot(
     exactly: a left row never appears once per salt.
     """
     keys = list(on)
-    matched = skew_join(right, left, keys, "inner", min_rows, buckets, hot)
+    matched = skew_join(right, left, keys, "inner", min_rows, hot)
     right_keys = right.select(*keys).distinct()
     unmatched = left.join(right_keys, keys, "left_anti")
     extra = [c for c in right.columns if c not in keys]
