@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding with a pair occurrence index.
 
-Texts are split into words as the tokenizer file says, and the words that a Python worker
+Texts are split into words as the tokenizer file says, and the words that a task
 hasn't met yet are encoded together. An index maps each mergeable pair to all its positions
 in them. The ranks that occur are applied in ascending order: each position of the pair is
 merged at once, and the places join the lists of the new neighbouring pairs. A word's ids are
-kept in a bounded memory, so a word costs its merges once per worker and not once per use.
+kept in a bounded memory until the task ends, so a word costs its merges once per task and not once per use.
 
 Defined results: a null or empty text has no tokens and decodes to an empty text. A special
 token's string inside a text becomes that token. Repeated rows are encoded each. An empty
@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Texts that can't be cut at single spaces: runs of white space, and the mark for cuts.
 UNUSUAL = r"[\s\p{Z}\x{0B}\x{85}\x{1C}-\x{1F}]{2}|\x{00}"
-#: Parts whose ids a worker remembers; beyond that it starts anew. Tokens in one output block.
-REMEMBERED_PARTS, BLOCK_TOKENS = 500_000, 1_000_000
+#: Parts whose ids a task remembers; beyond that it starts anew. Tokens in one output block.
+REMEMBERED_PARTS, BLOCK_TOKENS = 200_000, 1_000_000
 #: Texts encoded together; they bound what a worker holds besides its memory of parts.
 TEXTS_AT_ONCE = 2_500
 BETWEEN, GONE = -1, -2
@@ -200,7 +200,7 @@ def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def codec(file: bytes) -> BytePairCodec:
-    """One codec per Python worker, which keeps the words it has met."""
+    """One codec per Python worker."""
     return BytePairCodec(file)
 
 
@@ -232,6 +232,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
                 for block in codec(file.value).encode(batch.column(text).slice(at, TEXTS_AT_ONCE).fill_null("")):
                     yield _with_column(batch.slice(done, len(block)), ids, block)
                     done += len(block)
+        codec(file.value).forget()
 
     return docs.mapInArrow(run, _schema(docs, ids, T.ArrayType(T.IntegerType())))
 

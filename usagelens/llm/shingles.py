@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes of text hashed at once; a longer text is a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 500_000
 #: 64-bit parts of a parity sketch.
 SKETCH_LONGS = 16
 BASE = 0x9E3779B97F4A7C15
