@@ -4,7 +4,7 @@ The network reads a text forwards and backwards and labels every byte; a documen
 probabilities are the mean of its bytes' probabilities. Texts are read in segments of
 SEGMENT bytes that run side by side, so that long and short documents cost the same per
 byte. The network is small and trained on the driver by backpropagation through time, on a
-bounded sample: the windows of at most ``per_language`` documents of each language, drawn by a
+bounded sample: windows of about ``per_language`` documents of each language, drawn by a
 hash of the id.
 
 Defined results: a text that is null or has no letter gets UNKNOWN with score 0. Repeated
@@ -21,10 +21,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.llm.samples import drawn_per_label
+
 UNKNOWN = "und"
 SEGMENT, LANES = 128, 8192
 #: Size of the hidden state of each direction.
@@ -175,15 +177,13 @@ def _softmax(scores: np.ndarray, axis: int) -> np.ndarray:
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 400) -> LanguageModel | None:
     """A model of the languages in ``labelled``; None if no row has a language and a text.
 
-    At most ``per_language`` documents of each language are used, and 512 characters of each.
+    About ``per_language`` documents of each language are used, and 512 characters of each.
     """
-    drawn = F.xxhash64(key)
-    at = F.pmod(drawn, F.greatest(F.length(text) - 512, F.lit(1))).cast("int") + 1
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    rows = rows.select(F.col(lang).alias("lang"), drawn.alias("drawn"), F.substring(text, at, F.lit(512)).alias("part"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "part"))
-    sample = rows.withColumn("nth", nth).where(F.col("nth") <= per_language).orderBy("lang", "nth").collect()
-    sample = [r for r in sample if r["part"]]
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    drawn = drawn_per_label(known.select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.col(text).alias("text")), "lang", "key", per_language)
+    at = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - 512, F.lit(1))).cast("int") + 1
+    sample = drawn.select("lang", F.xxhash64("key").alias("drawn"), F.substring("text", at, F.lit(512)).alias("part")).collect()
+    sample = sorted(r for r in sample if r["part"])
     return LanguageModel.train([r["part"].encode() for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
@@ -192,25 +192,23 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     names = ("lang_pred", "score")
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    marked = docs.drop(*names).withColumn("has_letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
-    schema = T.StructType(
-        [*marked.drop("has_letters").schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    )
+    rest = docs.drop(*names)
+    schema = T.StructType([*rest.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = batch.column("has_letters").to_numpy(zero_copy_only=False)
             texts = batch.column(text).fill_null("")
+            known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             offsets = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
             joined = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
             found = model.probabilities(joined, offsets)
             best = found.argmax(1)
-            columns = dict(zip(batch.schema.names[:-1], batch.columns[:-1], strict=True))
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             columns["lang_pred"] = pa.array([model.languages[k] if x else UNKNOWN for k, x in zip(best, known, strict=True)])
             columns["score"] = pa.array(np.where(known, np.minimum(found.max(1), 1.0), 0.0))
             yield pa.RecordBatch.from_pydict(columns)
 
-    return marked.mapInArrow(run, schema)
+    return rest.mapInArrow(run, schema)
 
 
 def held_out(key: str = "doc_id") -> Column:

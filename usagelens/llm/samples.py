@@ -14,4 +14,5 @@ def drawn_per_label(rows: DataFrame, label: str, key: str, size: int) -> DataFra
     """
     counts = rows.groupBy(label).agg(F.count("*").alias("_of"))
     chance = F.pmod(F.xxhash64(key, F.lit("drawn")), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(counts, label).where(chance * F.col("_of") < size).drop("_of")
+    # A model tells the labels apart, so they are few.
+    return rows.join(F.broadcast(counts), label).where(chance * F.col("_of") < size).drop("_of")
