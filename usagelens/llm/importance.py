@@ -189,7 +189,8 @@ def resample(
     gains = bucket_gains(count_features(docs, text), count_features(target, text))
     drawn = F.conv(F.left(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(doc_id).cast("string"), F.lit(""))), 256), F.lit(8)), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((drawn.cast("double") + 0.5) / 4294967296)))
-    scored = weigh(docs.drop("score", "rank"), gains, text).withColumn("score", F.col("weight") + noise)
+    # Dealing rows into ranges reads them twice, so the texts are weighed into a table first.
+    scored = written(weigh(docs.drop("score", "rank"), gains, text), "weights").withColumn("score", F.col("weight") + noise)
     order = [(F.col("n_words") >= least_words).desc(), F.col("score").desc(), F.col(doc_id).asc()]
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = written(scored.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "scores")
