@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 
 from usagelens import jobs, schemas
-from usagelens.operators import duckdb_sql, summaries
-from usagelens.operators.audits import late_visit_losses
+from usagelens.operators import duckdb_sql, impact, summaries
+from usagelens.operators.audits import delivery_anomalies, late_visit_losses, restated_cells
 from usagelens.operators.cohorts import user_retention
 from tests import oracle
 
@@ -99,3 +100,57 @@ def test_load_times_lie_within_a_percentage_point_of_rank(spark):
         for value, rank in zip(values, (0.5, 0.95), strict=True):
             assert sum(x < value for x in exact[month]) / loads <= rank + 0.01
             assert sum(x <= value for x in exact[month]) / loads >= rank - 0.01
+
+
+def test_restated_cells_by_hand(spark):
+    may, july = D(2025, 5, 1), D(2025, 7, 1)
+    schema = "org string, role_name string, dashboard_title string, month_start_date date, month_end_date date, total_users long, total_visits long, active_users long"
+
+    def metrics(*cells):
+        return spark.createDataFrame([("a", "r", title, month, month.replace(day=31), *figures) for title, month, figures in cells], schema)
+
+    old = metrics((None, may, (5, 1, 1)), ("same", may, (5, 0, 0)), ("gone", may, (1, 0, 0)), ("open", july, (1, 0, 0)))
+    new = metrics((None, may, (5, 2, 1)), ("same", may, (5, 0, 0)), ("new", may, (3, 0, 0)), ("open", july, (2, 0, 0)))
+    found = {r["dashboard_title"]: tuple(r)[4:] for r in restated_cells(old, new, "2025-07-01").collect()}
+    assert found == {
+        None: ("changed", 5, 5, 1, 2, 1, 1), "gone": ("removed", 1, None, 0, None, 0, None), "new": ("added", None, 3, None, 0, None, 0),
+    }
+    assert restated_cells(old, old, "2025-07-01").count() == 0
+
+
+def test_delivery_anomalies_by_hand(spark):
+    # Tenant a delivers 2 rows a day, then 3, nothing and 2; tenant b once, on the first day.
+    days = [2] * 14 + [3, 0, 2]
+    rows = [("a", T(2024, 1, 1 + k, 3)) for k, n in enumerate(days) for _ in range(n)] + [("b", T(2024, 1, 1))]
+    logs = spark.createDataFrame(rows, "org string, synced_at timestamp_ntz")
+    found = _rows(delivery_anomalies(logs))
+    assert found == [("a", D(2024, 1, 15), 3, 2.0), ("a", D(2024, 1, 16), 0, 29 / 14)]
+    assert [r[:2] for r in _rows(delivery_anomalies(logs.unionByName(logs)))] == [r[:2] for r in found]
+    assert delivery_anomalies(logs.limit(0)).count() == 0
+
+
+def test_three_deviations_exactly_are_normal(spark):
+    # The first 14 days have the mean 10 and a standard deviation of 2.
+    for last, abnormal in ((16, 0), (17, 1), (4, 0), (3, 1)):
+        rows = [("a", k, n) for k, n in enumerate([15, 5, 11, 9] + [10] * 10 + [last])]
+        logs = spark.createDataFrame(rows, "org string, k int, n int").selectExpr(
+            "org", "explode(array_repeat(timestamp_ntz'2024-01-01' + make_dt_interval(k), n)) AS synced_at"
+        )
+        assert delivery_anomalies(logs).count() == abnormal
+
+
+def test_dataset_impact_by_hand(spark):
+    def chart(number):
+        return {"type": "CHART", "meta": {"chartId": number}}
+
+    layouts = {
+        1: json.dumps({"VERSION": "v2", "x": chart(10), "y": chart(10), "z": chart(99), "row": {"type": "ROW", "meta": {"chartId": 12}}}),
+        2: json.dumps({"x": chart(11), "y": {"type": "CHART"}}), 3: "[1]", 4: "no json", 5: None,
+    }
+    dashboards = spark.createDataFrame([("a", i, text) for i, text in layouts.items()], "org string, id long, position_json string")
+    slices = spark.createDataFrame([("a", 10, "t"), ("a", 11, "t"), ("a", 12, None), ("b", 10, "t")], "org string, id long, datasource_name string")
+    visits = [("a", 1, 7, T(2024, 1, 1)), ("a", 1, 7, None), ("a", 2, 7, T(2024, 1, 2)), ("a", 2, None, T(2024, 1, 3)), ("b", 1, 8, T(2024, 1, 1))]
+    current = spark.createDataFrame(visits, "org string, dashboard_id long, user_id long, dttm timestamp_ntz")
+    found = {(r[0], r[1]): tuple(r)[2:] for r in impact.dataset_impact(slices, dashboards, current).collect()}
+    assert found == {("a", "t"): (2, 2, 4, 1, T(2024, 1, 3)), ("a", None): (1, 0, 0, 0, None), ("b", "t"): (1, 0, 0, 0, None)}
+    assert _rows(impact.unreadable_layouts(dashboards)) == [("a", 3), ("a", 4)]
