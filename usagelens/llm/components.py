@@ -1,8 +1,10 @@
-"""Connected components of a table of links."""
+"""Connected components of a table of links, and intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.session import fresh_dir
@@ -15,7 +17,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def components(links: DataFrame) -> DataFrame:
+class Tables:
+    """Intermediate tables of one run, in a folder of their own that goes when they are no longer needed."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.number = spark, fresh_dir(spark, name), 0
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """The rows as a table of this run."""
+        self.number += 1
+        path = f"{self.folder}/{self.number}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def delete(self) -> None:
+        """Removes the folder; nothing that still reads from its tables may be used afterwards."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def components(links: DataFrame, written: Callable[[DataFrame, str], DataFrame] = written) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (columns ``a`` and ``b``).
 
     Nodes of a component have the same root. In each round every node moves to its least

@@ -58,30 +58,42 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filters.judge_urls(pages, URL_RULES).drop("url")
 
 
+#: Documents with a near-duplicate up to which their groups are broadcast to the fingerprints.
+BROADCAST_GROUPED = 2_000_000
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced edit, their likeness, and near-duplicates.
 
     The edit swaps the last half of the text for the start of the next document. Near-duplicates
     among all documents have the same ``group_id``, the least id of their group.
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, root, "documents").select("doc_id", text.alias("text"))
-    docs = docs.withColumn("found", spot_signatures.signatures(F.col("text")))
-    groups = spot_signatures.similar_groups(docs)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = neighbours.with_next(docs, "doc_id", ["text", "found"], partitions)
+    docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # More ranges than tasks, so that ranges which share a task even out.
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = neighbours.with_next(docs, "doc_id", ["text"], ranges, {"found": spot_signatures.signatures(F.col("text"))})
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    edits = pairs.withColumn("edited", edited)
-    edits = edits.withColumn("edited_found", spot_signatures.signatures(F.col("edited")))
-    return edits.join(groups, "doc_id", "left").select(
+    edits = pairs.withColumn("edited", F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)))
+    edits = edits.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
+        "found",
+        spot_signatures.signatures(F.col("edited")).alias("edited_found"),
+        spot_signatures.likeness(F.col("found"), F.col("next_found")).alias("near_next"),
+    )
+    edits = written(edits, "fingerprints")
+    groups = spot_signatures.similar_groups(edits)
+    if groups.count() <= BROADCAST_GROUPED:
+        groups = F.broadcast(groups)
+    return edits.join(groups, "doc_id", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
         spot_signatures.fingerprint(F.col("found")).alias("fingerprint"),
         spot_signatures.fingerprint(F.col("edited_found")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-        spot_signatures.likeness(F.col("found"), F.col("next_found")).alias("near_next"),
+        "near_next",
         F.coalesce("group_id", "doc_id").alias("group_id"),
     )
 

@@ -14,9 +14,10 @@ The search for near-duplicates finds every pair above a threshold without compar
    signatures within their first few, so only these are posted.
 3. Sets whose lengths differ too much can't be alike enough, so a posting only meets those in its own
    and the neighbouring length classes.
-4. Long lists are first dealt at random into small parts, a few times over, and only members of a part are
-   compared. This joins most of a large group. Then members of a list that are still in different groups are compared,
+4. Long lists are first dealt at random into small parts, a few times over, and the members of a part are
+   compared with one of them. This joins most of a large group. Then members of a list that are still in different groups are compared,
    long lists in several tasks.
+   Bitmaps of the sets leave out pairs that differ in too many signatures.
 5. Pairs that share enough postings are confirmed on the full sets.
 
 Defined results: every content word before the first anchor is a spot, so every text with two
@@ -32,7 +33,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.components import components, written
+from usagelens.llm.components import Tables, components
 
 #: Very common words of English, German, French and Spanish.
 ANCHORS = (
@@ -53,6 +54,8 @@ LONG_LIST = 64
 DEALS = 3
 #: Members of a list compared in one task.
 LIST_PART = 1000
+#: Sets to confirm up to which their numbers are broadcast, so that no other set is shuffled.
+BROADCAST_NODES = 2_000_000
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
@@ -66,7 +69,8 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     marked = F.regexp_replace(marked, far, "$1$2\x01")
     chains = F.regexp_extract_all(marked, F.lit(rf"{MARK}(?=\s*+({content}[\s{MARK}]++{content}))"), 1)
     chains = F.transform(chains, lambda c: F.regexp_replace(c, rf"[\s{MARK}]+", " "))
-    chains = F.when(F.size(chains) > 0, chains).otherwise(F.array(known))
+    # The one-element array holds the chains, so that they are only found once.
+    chains = F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(F.array(known)))[0]
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
 
 
@@ -102,24 +106,38 @@ def _postings(classes: DataFrame, percent: int) -> DataFrame:
     return posts.select("node", "size", length.alias("length"), needed.alias("needed"), F.explode(first["signature"]).alias("signature"))
 
 
+def _sketch(found: Column) -> Column:
+    """A bitmap of 128 bits, each the parity of how many signatures fall on it.
+
+    A signature that only one of two sets has turns one bit, so the bitmaps of two sets differ in at most as many bits as
+    the sets in signatures.
+    """
+    bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63))
+    half = lambda k: F.filter(found, lambda s: s.bitwiseAND(64) == 64 * k)
+    return F.array(*[F.aggregate(half(k), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s))) for k in (0, 1)])
+
+
 def _met(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs of close enough lengths with the postings they share (``n``) and must share (``needed``)."""
     close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     return pairs.where(close).groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("needed_a", "needed_b")).alias("needed"))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, percent: int, tables: Tables) -> DataFrame:
     """The pairs whose full sets are alike enough."""
-    pairs = pairs.select("a", "b")
+    pairs = tables.write(pairs.select("a", "b").distinct(), "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    classes = classes.join(F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes, "node", "left_semi")
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("found").alias(f"found_{side}")), side)
     shared = F.size(F.array_intersect("found_a", "found_b"))
     union = F.size("found_a") + F.size("found_b") - shared
-    return written(pairs.where(100 * shared >= percent * union).select("a", "b").distinct(), "links")
+    return tables.write(pairs.where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
 def _side(posts: DataFrame, name: str, *more: str | Column) -> DataFrame:
     """Postings named as one side of a pair."""
+    more = (*more, F.col("sketch").alias(f"sketch_{name}")) if "sketch" in posts.columns else more
     return posts.select("signature", F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("size", "needed")], *more)
 
 
@@ -128,39 +146,49 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", f
 
     Documents are linked if their sets of signatures have at least ``percent`` percent (1 to 99) of their
     union in common. A group holds all that links lead to, and its id is the least of its documents'.
+    ``docs`` is read more than once, so signatures that took long belong in a table first. Only the
+    groups stay in the shared folder.
     """
+    kept, tables = (Tables(docs.sparkSession, name) for name in ("groups", "similar"))
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(found).alias("found")).where("doc_id IS NOT NULL")
     digest = F.struct(F.xxhash64("found").alias("one"), F.xxhash64(F.lit(1), "found").alias("two"))
-    docs = written(docs.withColumn("digest", digest), "signatures")
+    docs = docs.withColumn("digest", digest)
     classes = docs.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("found").alias("found"))
-    classes = written(classes.withColumn("size", F.size("found")), "classes")
+    classes = tables.write(classes.withColumn("size", F.size("found")), "classes")
     posts = _postings(classes, percent)
     lists = posts.groupBy("signature").agg(F.count("*").alias("members")).where("members > 1")
-    posts = written(posts.join(lists, "signature"), "postings")
+    posts = tables.write(posts.join(lists, "signature"), "postings")
 
     # The number of parts is a power of two, so sets that meet in one list also meet in others.
     parts = F.pow(2, F.ceil(F.log2(F.col("members") / LONG_LIST))).cast("long")
     long = posts.where(F.col("members") > LONG_LIST).withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(DEALS))))
-    drawn = F.pmod(F.xxhash64("node", "deal"), parts).alias("part")
-    near = _side(long, "a", "deal", drawn).join(_side(long, "b", "deal", drawn), ["signature", "deal", "part"]).where("a < b")
-    links = _confirmed(_met(near, percent).where("n >= needed"), classes, percent)
+    long = long.withColumn("part", F.pmod(F.xxhash64("node", "deal"), parts))
+    first = F.min(F.struct("node", "size", "needed")).alias("first")
+    firsts = long.groupBy("signature", "deal", "part").agg(first).select("signature", "deal", "part", "first.*")
+    near = _side(long, "a", "deal", "part").join(_side(firsts, "b", "deal", "part"), ["signature", "deal", "part"]).where("a != b")
+    links = _confirmed(_met(near, percent).where("n >= needed"), classes, percent, tables)
 
-    placed = posts.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = posts.join(components(links, tables.write), "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_lists = placed.groupBy("signature").agg(F.min("root").alias("home"), F.max("root").alias("most")).where("home != most")
-    placed = written(placed.join(open_lists.select("signature", "home"), "signature"), "open")
+    placed = tables.write(placed.join(open_lists.select("signature", "home"), "signature"), "open")
+    placed = placed.join(classes.select("node", _sketch(F.col("found")).alias("sketch")), "node")
     parts = F.ceil(F.col("members") / LIST_PART).cast("int")
     reached = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
     part = F.pmod(F.xxhash64("node"), parts).cast("int").alias("part")
     outside = _side(placed.where("root != home"), "a", F.col("root").alias("root_a"), part, reached)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     others = _side(placed, "b", F.col("root").alias("root_b"), (F.col("root") == F.col("home")).alias("at_home"), "length", every_part)
-    rest = outside.join(others, ["signature", "length", "part"]).where("root_a != root_b AND (at_home OR a < b)")
+    bits = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in (0, 1)), F.lit(0))
+    near = (100 + percent) * bits <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    rest = outside.join(others, ["signature", "length", "part"]).where("root_a != root_b AND (at_home OR a < b)").where(near)
     ordered = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
     rest = _met(rest.withColumns(ordered), percent).where("n >= needed")
-    links = links.unionByName(_confirmed(rest, classes, percent))
+    links = links.unionByName(_confirmed(rest, classes, percent, tables))
 
-    roots = components(links)
+    roots = components(links, tables.write)
     members = docs.select("doc_id", "digest").distinct().join(classes.select("digest", "node"), "digest")
     members = members.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     groups = members.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.max("doc_id").alias("most")).where("group_id != most")
-    return written(members.join(groups, "root").groupBy("doc_id").agg(F.min("group_id").alias("group_id")), "groups")
+    groups = kept.write(members.join(groups, "root").groupBy("doc_id").agg(F.min("group_id").alias("group_id")), "groups")
+    tables.delete()
+    return groups
