@@ -105,3 +105,8 @@ def test_arc_versions_convert_to_warc(spark, work_dir):
     ids = {r["record_id"]: r for r in back}
     revisit = next(r for r in back if r["record_type"] == "revisit")
     assert bytes(ids[revisit["refers_to"]]["payload"]) == page and revisit["date"] == "2020-01-02T03:04:05Z"
+
+
+def test_archives_with_a_malformed_version_line():
+    # Made-up archive whose version block lacks its number.
+    assert list(archives.parse_arc("a.arc", b"filedesc://a.arc 0.0.0.0 20200101000000 text/plain 3\nx y\nno record\n")) == []

@@ -61,7 +61,8 @@ def parse_arc(archive: str, data: bytes) -> Iterator[tuple]:
         end = len(data) if end < 0 else end
         line = data[at:end].split(b" ")
         if line[0].startswith(b"filedesc://") and line[-1].isdigit():
-            fields = FIELDS.get(int(data[end + 1 : end + 2] or b"0"), 0)
+            version = data[end + 1 : end + 2]
+            fields = FIELDS.get(int(version), 0) if version.isdigit() else 0
             at = end + 1 + int(line[-1])
         elif len(line) == fields and line[-1].isdigit() and line[2].isdigit():
             stop = end + 1 + int(line[-1])

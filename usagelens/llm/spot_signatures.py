@@ -54,6 +54,8 @@ LONG_LIST = 64
 DEALS = 3
 #: Members of a list compared in one task.
 LIST_PART = 1000
+#: 64-bit parts of a set's bitmap.
+SKETCH_LONGS = 8
 #: Sets to confirm up to which their numbers are broadcast, so that no other set is shuffled.
 BROADCAST_NODES = 2_000_000
 
@@ -107,14 +109,14 @@ def _postings(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _sketch(found: Column) -> Column:
-    """A bitmap of 128 bits, each the parity of how many signatures fall on it.
+    """A bitmap of 64 * SKETCH_LONGS bits, each the parity of how many signatures fall on it.
 
     A signature that only one of two sets has turns one bit, so the bitmaps of two sets differ in at most as many bits as
     the sets in signatures.
     """
     bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63))
-    half = lambda k: F.filter(found, lambda s: s.bitwiseAND(64) == 64 * k)
-    return F.array(*[F.aggregate(half(k), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s))) for k in (0, 1)])
+    own = lambda k: F.filter(found, lambda s: F.pmod(F.shiftright(s, 6), F.lit(SKETCH_LONGS)) == k)
+    return F.array(*[F.aggregate(own(k), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s))) for k in range(SKETCH_LONGS)])
 
 
 def _met(pairs: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +180,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", f
     outside = _side(placed.where("root != home"), "a", F.col("root").alias("root_a"), part, reached)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     others = _side(placed, "b", F.col("root").alias("root_b"), (F.col("root") == F.col("home")).alias("at_home"), "length", every_part)
-    bits = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in (0, 1)), F.lit(0))
+    bits = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
     near = (100 + percent) * bits <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
     rest = outside.join(others, ["signature", "length", "part"]).where("root_a != root_b AND (at_home OR a < b)").where(near)
     ordered = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}

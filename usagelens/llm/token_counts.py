@@ -9,8 +9,8 @@ them and kept as dense tables for the life of the Python worker.
 
 Texts are counted in parallel lanes. Every word start after a character that no piece
 joins to a space is a synchronizing point: the state there doesn't depend on what came
-before. Texts are cut into chunks at such points, each chunk gives a map from its known entry
-state to a count, and a prefix sum over the chunks composes the maps into one count per text.
+before. Texts are cut into chunks at such points only, so each chunk has one known entry state, and
+the chunks' counts add up to the text's. A text without such a point is one chunk.
 
 Defined results: a null or empty text has 0 bytes and 0 tokens. Repeated rows each get
 their own count. An empty table gives an empty result. Columns of the input other than the

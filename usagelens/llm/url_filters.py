@@ -8,8 +8,8 @@ first by mistake, the third the listed keys that pass the second, and so on unti
 lets nothing wrong through. Because the corpus's complete set of keys was used to build it, every answer
 over the corpus is exact, and URLs are judged in one scan without a join.
 
-A level takes BITS_PER_KEY bits for each key that it holds, so the filters' size follows the
-lists, not the corpus. They are part of the query plan as constants.
+A level takes BITS_PER_KEY bits for each key that it holds. The second level holds about one percent of the
+corpus's distinct keys, so the filters grow with those. They are part of the query plan as constants.
 
 Defined results: a URL that is null or has no ``://`` has an empty host and path and fits no
 rule. A URL that fits no rule is allowed. Repeated rows are judged each, an empty table gives
