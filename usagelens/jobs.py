@@ -20,13 +20,13 @@ from usagelens.functions import all_label as all_label_col
 from usagelens.functions import full_name as full_name_col
 from usagelens.functions import safe_ratio as ratio_col
 from usagelens.operators.access import ungranted_visits as ungranted
-from usagelens.operators import audits, calendar, cohorts, impact, marts, reports, staging, summaries, visits
+from usagelens.operators import audits, calendar, cohorts, impact, marts, reports, sessions, staging, summaries, visits
 from usagelens.operators import filters as flt
 from usagelens.plans.build import build_marts
 from usagelens.plans.models import Options, UsageModels
 from usagelens.session import fresh_dir
 from usagelens.sources import sinks
-from usagelens.sources.tables import read_source, tenant_dimension, tenant_source_check as source_check
+from usagelens.sources.tables import current_log, read_source, tenant_dimension, tenant_source_check as source_check
 
 log = logging.getLogger(__name__)
 
@@ -525,3 +525,8 @@ def metric_restatements(spark: SparkSession, root: str) -> DataFrame:
         path = sinks.versioned_table_sink(m.metrics, out, "usage_prod", "user_metrics", version)
         stored.append(sinks.read_partitioned(spark, path, m.metrics.schema))
     return audits.restated_cells(*stored, PUBLISHED)
+
+
+def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sittings in which a user looks at dashboards, from the whole log at once."""
+    return sessions.visit_sessions(current_log(read_source(spark, root, "logs").select(*sessions.COLUMNS)))

@@ -725,3 +725,18 @@ SELECT d.org, d.datasource_name, d.charts, coalesce(dashboards, 0) AS dashboards
        coalesce(visitors, 0) AS visitors, last_visited_at
 FROM datasets d LEFT JOIN used u ON u.org = d.org AND u.datasource_name IS NOT DISTINCT FROM d.datasource_name
 """
+
+VISIT_SESSIONS_SQL = f"""
+WITH {_CURRENT_LOG},
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY org, user_id ORDER BY dttm, id) AS session
+    FROM (
+        SELECT *, CASE WHEN dttm < lag(dttm) OVER (PARTITION BY org, user_id ORDER BY dttm, id) + INTERVAL 30 MINUTE
+                  THEN 0 ELSE 1 END AS starts
+        FROM current_visits WHERE user_id IS NOT NULL AND dttm IS NOT NULL
+    )
+)
+SELECT org, user_id, min(dttm) AS session_start, max(dttm) AS session_end,
+       count(*) AS visits, count(DISTINCT dashboard_id) AS dashboards
+FROM numbered GROUP BY org, user_id, session
+"""
