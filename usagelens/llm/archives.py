@@ -6,8 +6,12 @@ what WARC asks for: an identifier made from the record's key, a W3C timestamp, a
 and a payload digest. Of records with equal payloads, the one with the largest key is
 the response, and the others are revisits that refer to it and carry only their HTTP head.
 
+A record with an HTTP head is an HTTP response. Others, such as ``dns:`` records, are resources with the
+content type that the ARC line gives. The line's address is kept.
+
 Archives are read and written by Spark in one task per file, so a file should fit a task's
-memory. Gzip and plain files are read; gzip is written.
+memory; written ones hold about FILE_BYTES. Gzip and plain files are read. In written files each record
+is a gzip member of its own, so that readers can seek to it.
 
 Defined results: an empty payload is a response of 0 bytes. Lines that aren't a record
 header of the file's version are skipped up to the next one that is. An archive or folder
@@ -18,6 +22,7 @@ they have the largest key.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,13 +31,16 @@ from pyspark.sql import functions as F
 
 #: Fields of a record's header line by version. The first is the URL and the last the length.
 FIELDS = {1: 5, 2: 10}
-ARC_SCHEMA = "archive string, offset long, url string, ip string, date string, head binary, payload binary"
+ARC_SCHEMA = "archive string, offset long, url string, ip string, date string, mime string, head binary, payload binary"
 WARC_FIELDS = {
     "record_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
     "refers_to": "WARC-Refers-To",
     "url": "WARC-Target-URI",
+    "ip": "WARC-IP-Address",
     "date": "WARC-Date",
+    "profile": "WARC-Profile",
+    "content_type": "Content-Type",
     "payload_digest": "WARC-Payload-Digest",
     "payload_bytes": "Payload-Length",
 }
@@ -42,7 +50,10 @@ REVISIT_BYTES = 1000
 #: Parts that the records of one payload are spread over when they meet their response.
 SALTS = 16
 BATCH_BYTES = 16_000_000
-RECORD_END = "\r\n\r\n"
+#: Bytes of records, before compression, from which on a written file is full.
+FILE_BYTES = 64_000_000
+#: Says that a revisit's payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -66,8 +77,8 @@ def parse_arc(archive: str, data: bytes) -> Iterator[tuple]:
             at = end + 1 + int(line[-1])
         elif len(line) == fields and line[-1].isdigit() and line[2].isdigit():
             stop = end + 1 + int(line[-1])
-            url, ip, date = (x.decode("utf-8", "replace") for x in line[:3])
-            yield archive, at, url, ip, date, *_split_http(data[end + 1 : stop])
+            about = (x.decode("utf-8", "replace") for x in line[:4])
+            yield archive, at, *about, *_split_http(data[end + 1 : stop])
             at = stop
         else:
             at = end + 1
@@ -93,7 +104,7 @@ def _read(spark: SparkSession, folder: str, parse, schema: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = content.as_buffer().to_pybytes()
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+                data = gzip.GzipFile(fileobj=io.BytesIO(data)).read() if data[:2] == b"\x1f\x8b" else data
                 rows, size = [], 0
                 for row in parse(path, data):
                     rows.append(row)
@@ -127,8 +138,31 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
 
-def write_warcs(records: DataFrame, folder: str) -> None:
-    """Writes ARC records with a numeric column ``key`` as WARC files into a new folder."""
+def _files(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The contents of files, each as one value, from the records in the first column."""
+    members, size = [], 0
+
+    def content() -> pa.RecordBatch:
+        # A member ends with the highest byte of its length, which is 0 below 16 MB. The writer ends each value with a
+        # zero byte, so that one is left out here. After a larger record it is padding, which gzip readers skip.
+        return pa.RecordBatch.from_pydict({"value": pa.array([b"".join(members).removesuffix(b"\0")], pa.binary())})
+
+    for batch in batches:
+        for record in batch.column(0):
+            members.append(gzip.compress(record.as_buffer(), 6, mtime=0))
+            size += len(record.as_buffer())
+            if size >= file_bytes:
+                yield content()
+                members, size = [], 0
+    if members:
+        yield content()
+
+
+def write_warcs(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Writes ARC records with a numeric column ``key`` as WARC files into a new folder.
+
+    A file is full once its records have ``file_bytes`` before compression.
+    """
     sized = records.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
     copies = (
         sized.where(F.col("size") >= REVISIT_BYTES)
@@ -141,12 +175,16 @@ def write_warcs(records: DataFrame, folder: str) -> None:
     joined = salted.join(copies, ["digest", "salt"], "left")
     again = F.coalesce(F.col("kept") != F.col("key"), F.lit(False))
     block = F.concat(F.col("head"), F.when(again, F.lit(b"")).otherwise(F.col("payload")))
-    taken = F.try_to_timestamp("date", F.lit("yyyyMMddHHmmss"))
+    taken = F.try_to_timestamp(F.rpad("date", 14, "0"), F.lit("yyyyMMddHHmmss"))
+    http = F.octet_length("head") > 0
     values = {
-        "record_type": F.when(again, "revisit").otherwise("response"),
+        "record_type": F.when(again, "revisit").when(http, "response").otherwise("resource"),
         "record_id": record_id(F.col("key")),
         "refers_to": F.when(again, record_id(F.col("kept"))),
         "url": F.col("url"),
+        "ip": F.nullif(F.col("ip"), F.lit("-")),
+        "profile": F.when(again, SAME_PAYLOAD),
+        "content_type": F.when(http, "application/http; msgtype=response").otherwise(F.col("mime")),
         "date": F.date_format(taken, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "payload_digest": F.concat(F.lit("sha1:"), F.col("digest")),
         "payload_bytes": F.col("size"),
@@ -154,9 +192,9 @@ def write_warcs(records: DataFrame, folder: str) -> None:
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         *[_field(field, values[name]) for name, field in WARC_FIELDS.items()],
-        _field("Content-Type", F.lit("application/http; msgtype=response")),
         _field("Content-Length", F.octet_length(block)),
         F.lit("\r\n"),
     )
-    text = F.concat(header, block.cast("string"))
-    joined.select(text.alias("value")).write.option("lineSep", RECORD_END).text(folder, compression="gzip")
+    record = F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n"))
+    files = joined.select(record.alias("record")).mapInArrow(lambda b: _files(b, file_bytes), "value binary").select(F.col("value").cast("string"))
+    files.write.options(lineSep="\0", maxRecordsPerFile=1).text(folder)
