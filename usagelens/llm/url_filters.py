@@ -8,8 +8,8 @@ first by mistake, the third the listed keys that pass the second, and so on unti
 lets nothing wrong through. Because the corpus's complete set of keys was used to build it, every answer
 over the corpus is exact, and URLs are judged in one scan without a join.
 
-A level takes BITS_PER_KEY bits for each key that it holds. The second level holds about one percent of the
-corpus's distinct keys, so the filters grow with those. They are part of the query plan as constants.
+A level is sized so that about as many keys pass it by mistake as it holds. The filters then take a few
+dozen bits for each listed key, and grow with the list but hardly with the corpus. They are part of the query plan as constants.
 
 Defined results: a URL that is null or has no ``://`` has an empty host and path and fits no
 rule. A URL that fits no rule is allowed. Repeated rows are judged each, an empty table gives
@@ -18,6 +18,7 @@ an empty result, and columns of the input that are named like an output column a
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -26,7 +27,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS_PER_KEY, HASHES = 10, 5
+HASHES = 5
+#: Most keys that a level lets through by mistake, as a part of those that it should refuse.
+MOST_WRONG = 0.01
 
 
 @dataclass(frozen=True)
@@ -49,18 +52,17 @@ def _places(key: Column, level: int, words: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(k)), F.lit(64 * words)) for k in range(HASHES)]
 
 
-def _level(keys: DataFrame, number: int) -> Level | None:
-    """A filter that holds all ``keys``; None if there are none."""
-    count = keys.count()
-    if not count:
-        return None
-    words = -(-count * BITS_PER_KEY // 64)
+def _level(keys: DataFrame, held: int, refused: int, number: int) -> Level:
+    """A filter that holds all ``keys``, ``held`` in number, and is to refuse ``refused`` others."""
+    wrong = min(held / max(refused, 1), MOST_WRONG)
+    bits_per_key = HASHES / -math.log(1 - wrong ** (1 / HASHES))
+    words = math.ceil(held * bits_per_key / 64)
     places = keys.select(F.explode(F.array(*_places(F.col("key"), number, words))).alias("place"))
     bits = places.groupBy(F.floor(F.col("place") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")
     )
-    held = {r["word"]: r["bits"] for r in bits.collect()}
-    return Level(number, [held.get(w, 0) for w in range(words)])
+    filled = {r["word"]: r["bits"] for r in bits.collect()}
+    return Level(number, [filled.get(w, 0) for w in range(words)])
 
 
 @dataclass(frozen=True)
@@ -73,10 +75,12 @@ class Cascade:
     def build(cls, listed: DataFrame, universe: DataFrame) -> Cascade:
         """``listed`` and ``universe`` have distinct keys in a column ``key``."""
         inside, outside = listed, universe.join(listed, "key", "left_anti")
+        held, refused = inside.count(), outside.count()
         levels: list[Level] = []
-        while level := _level(inside, len(levels)):
-            levels.append(level)
-            inside, outside = outside.where(level.may_hold(F.col("key"))), inside
+        while held:
+            levels.append(_level(inside, held, refused, len(levels)))
+            inside, outside = outside.where(levels[-1].may_hold(F.col("key"))), inside
+            held, refused = inside.count(), held
         return cls(levels)
 
     def holds(self, key: Column) -> Column:
@@ -125,8 +129,6 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
         for v, c in cascades.items()
         for key in keys
     ]
-    return (
-        split.withColumn("found", F.array_max(F.array(*found)))
-        .withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", F.lit("allow"))})
-        .drop("found")
-    )
+    # The input's columns stay in a struct, so that none can clash with ``found``.
+    judged = split.drop("rule", "verdict").select(F.struct("*").alias("page"), F.array_max(F.array(*found)).alias("found"))
+    return judged.select("page.*", "found.rule", F.coalesce("found.verdict", F.lit("allow")).alias("verdict"))
