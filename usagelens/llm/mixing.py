@@ -90,8 +90,10 @@ def mix(
     spark, names = docs.sparkSession, [f"_{name}" for name in levels]
     sizes = F.ceil(F.octet_length("text") / 4) if tokens is None else tokens
     own = {f"_{name}": level.cast("string") for name, level in levels.items()} | {"_tokens": F.coalesce(sizes, F.lit(0)).cast("long")}
-    placed = docs.drop("epoch").withColumns(own).where("_tokens > 0")
-    narrow = placed.select(F.col(doc_id).alias("_id"), *names, "_tokens").persist(StorageLevel.MEMORY_AND_DISK)
+    # The input's columns stay in a struct, so that none can clash with these.
+    row = F.struct(*docs.drop("epoch").columns).alias("_row")
+    placed = docs.select(row, F.col(doc_id).alias("_id"), *[c.alias(n) for n, c in own.items()]).where("_tokens > 0")
+    narrow = placed.select("_id", *names, "_tokens").persist(StorageLevel.MEMORY_AND_DISK)
 
     supply = {tuple(r[n] for n in names): r["tokens"] for r in narrow.groupBy(*names).agg(F.sum("_tokens").alias("tokens")).collect()}
     budgets = leaf_budgets(supply, weights, share * sum(supply.values()), epochs)
@@ -124,7 +126,7 @@ def mix(
 
     leaves = spark.createDataFrame([(*r[:-1], ends.get(r[:-2])) for r in rows], f"{kinds}, _full int, _end long")
     drawn = with_leaf(placed, leaves)
-    times = F.col("_full") + F.when(order(doc_id) < F.col("_end"), 1).otherwise(0)
+    times = F.col("_full") + F.when(order("_id") < F.col("_end"), 1).otherwise(0)
     drawn = drawn.withColumn("_times", times).where("_times > 0")
     drawn = drawn.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return drawn.select(*docs.drop("epoch").columns, "epoch")
+    return drawn.select("_row.*", "epoch")
