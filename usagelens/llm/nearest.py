@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 8
+#: Fewest and most pivots, and the vectors from which on their number grows with the root of the vectors'.
+PIVOTS, MOST_PIVOTS, FEW_VECTORS = 8, 256, 100_000
 #: Most queries and vectors that are scored together in one task.
 BLOCK_QUERIES, BLOCK_VECTORS = 2_000, 50_000
 #: Queries whose scores are held at once.
@@ -97,7 +98,9 @@ def top_k(points: DataFrame, is_query: Column, k: int, dimensions: int) -> DataF
     ``points`` comes from ``quantized``; ``is_query`` is a condition on ``id``.
     """
     result = "query_id long, vec_id long, score long"
-    drawn = points.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    count = points.count()
+    pivots = min(int(PIVOTS * max(1, count / FEW_VECTORS) ** 0.5), MOST_PIVOTS)
+    drawn = points.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
     if not points.where(is_query).limit(1).count():
         return points.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = _matrix([r["vector"] for r in drawn], dimensions)
@@ -127,7 +130,7 @@ def top_k(points: DataFrame, is_query: Column, k: int, dimensions: int) -> DataF
         blocks = F.array(*[F.struct(F.lit(home).alias("home"), F.lit(b).alias("block")) for b in range(-(-queries // BLOCK_QUERIES))])
         return F.when(F.element_at("far", home + 1) <= limits[home], blocks)
 
-    slices = -(-points.count() // BLOCK_VECTORS)
+    slices = -(-count // BLOCK_VECTORS)
     sent = F.flatten(F.array_compact(F.array(*[places(home, n) for home, (_, n) in groups.items()])))
     data = data.select("id", "vector", F.explode(sent).alias("to"), F.pmod(F.hash("id"), F.lit(slices)).alias("slice"))
     data = data.select("id", "vector", "to.home", "to.block", "slice")
