@@ -7,10 +7,13 @@ there. Each transition carries the change in the number of pieces that encode th
 so the sum along a text is its token count. States are compiled when a text first reaches
 them and kept as dense tables for the life of the Python worker.
 
-Texts are counted in parallel lanes. Every word start after a character that no piece
+Texts are counted in parallel lanes, one per chunk. Every word start after a character that no piece
 joins to a space is a synchronizing point: the state there doesn't depend on what came
-before. Texts are cut into chunks at such points only, so each chunk has one known entry state, and
-the chunks' counts add up to the text's. A text without such a point is one chunk.
+before, so a chunk that starts there has one known entry state. Long stretches without such a
+point are cut as well. A chunk of them maps each entry state to an exit state and a count. The map is
+first worked out for the state that the few characters before the chunk lead to. A scan over the
+chunks then composes the maps: where a chunk's exit isn't the entry that its successor was
+worked out for, the successor's map is extended by that state, until all fit together.
 
 Defined results: a null or empty text has 0 bytes and 0 tokens. Repeated rows each get
 their own count. An empty table gives an empty result. Columns of the input other than the
@@ -33,6 +36,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Characters per lane. Chunks end at the first synchronizing point after so many.
 LANE_CHARS = 256
+#: Characters of a chunk within a stretch without such points, and those before it that its first entry state comes from.
+CUT_CHARS, WARM_CHARS = 2048, 64
 #: Bytes of text counted at once, and bytes of transition tables kept between runs.
 RUN_BYTES, TABLE_BYTES = 8_000_000, 320_000_000
 
@@ -138,41 +143,58 @@ class CountingTransducer:
         codes = self._encode("".join(marked))
         if not codes.size:
             return np.zeros(len(texts), np.int64)
-        starts = self._chunks(codes, bounds)
-        totals = np.concatenate([[0], np.cumsum(self._run(codes, starts))])
+        starts, known = self._chunks(codes, bounds)
+        totals = np.concatenate([[0], np.cumsum(self._composed(codes, starts, known))])
         return np.diff(totals[np.searchsorted(starts, bounds)])
 
-    def _chunks(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Starts of chunks: text starts, and about every LANE_CHARS a synchronizing point."""
+    def _chunks(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of chunks, and whether the entry state there is known.
+
+        They are text starts, about every LANE_CHARS a synchronizing point, and cuts between distant ones.
+        """
         space = codes == self.codes[ord(SPACE)]
         apart = np.array([c != SPACE and c + SPACE not in self.joined for c in self.chars])
         sync = np.flatnonzero(space[1:] & apart[codes[:-1]]) + 1
         firsts = sync[np.flatnonzero(np.diff(sync // LANE_CHARS, prepend=-1))]
-        return np.union1d(bounds[:-1][np.diff(bounds) > 0], firsts)
-
-    def _run(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Tokens of each chunk, all chunks advancing one character a step, longest first."""
-        sizes = np.diff(starts, append=codes.size)
-        order = np.argsort(-sizes, kind="stable")
-        at, left = starts[order], sizes[order]
-        state = np.full(len(at), self.start, np.int64)
+        starts = np.union1d(bounds[:-1][np.diff(bounds) > 0], firsts)
+        ends = np.append(starts[1:], codes.size)
+        cuts = [np.arange(a + CUT_CHARS, b, CUT_CHARS) for a, b in zip(starts, ends, strict=True) if b - a > CUT_CHARS]
+        every = np.union1d(starts, np.concatenate([[], *cuts]).astype(np.int64))
+        return every, np.isin(every, starts)
+
+    def _composed(self, codes: np.ndarray, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Tokens of each chunk from the state in which its predecessor ends."""
+        ends = np.append(starts[1:], codes.size)
+        entries = np.full(len(starts), self.start, np.int64)
+        cut = np.flatnonzero(~known)
+        if len(cut):
+            entries[cut] = self._run(codes, starts[cut] - WARM_CHARS, starts[cut], entries[cut])[1]
+        counts, exits = self._run(codes, starts, ends, entries)
+        while len(wrong := cut[entries[cut] != exits[cut - 1]]):
+            entries[wrong] = exits[wrong - 1]
+            counts[wrong], exits[wrong] = self._run(codes, starts[wrong], ends[wrong], entries[wrong])
+        return counts
+
+    def _run(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and exit state of each chunk, all chunks advancing one character a step, longest first."""
+        order = np.argsort(starts - ends, kind="stable")
+        at, left, state = starts[order], (ends - starts)[order], entries[order]
         total = np.zeros(len(at), np.int64)
-        ends = np.searchsorted(-left, -np.arange(left[0] + 1), side="left")  # lanes longer than the step
+        longer = np.searchsorted(-left, -np.arange(left[0] + 1), side="left")  # lanes longer than the step
         for step in range(left[0]):
-            live = ends[step]
-            state, code = state[:live], codes[at[:live] + step]
-            after = self.next[state, code]
+            live = longer[step]
+            before, code = state[:live], codes[at[:live] + step]
+            after = self.next[before, code]
             if after.min() < 0:
                 missing = np.flatnonzero(after < 0)
-                pairs = np.unique(state[missing].astype(np.int64) << 32 | code[missing])
+                pairs = np.unique(before[missing].astype(np.int64) << 32 | code[missing])
                 for pair in pairs.tolist():
                     self._compile(pair >> 32, pair & 0xFFFFFFFF)
-                after = self.next[state, code]
-            total[:live] += self.gain[state, code]
-            state = after
-        out = np.empty_like(total)
-        out[order] = total
-        return out
+                after = self.next[before, code]
+            total[:live] += self.gain[before, code]
+            state[:live] = after
+        back = np.argsort(order)
+        return total[back], state[back]
 
 
 @lru_cache(maxsize=1)
