@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -41,9 +42,11 @@ def test_urls_get_their_longest_rule(spark):
         "http://example.org": ("example.org", "", None, "allow"),
         "http://x.net/org/": ("x.net", "/org/", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
-    got = {r["url"]: tuple(r[c] for c in ("host", "path", "rule", "verdict")) for r in url_filters.judge_urls(pages, rules).collect()}
-    assert got == cases
+    pages = spark.createDataFrame([(u, "clash", "kept", "clash") for u in cases], "url string, host string, found string, rule string")
+    judged = url_filters.judge_urls(pages, rules).collect()
+    assert {r["url"]: tuple(r[c] for c in ("host", "path", "rule", "verdict")) for r in judged} == cases
+    assert {r["found"] for r in judged} == {"kept"}
+    assert url_filters.judge_urls(pages.limit(0), rules).count() == 0
 
 
 def test_cascade_is_exact_over_its_universe(spark):
@@ -55,6 +58,13 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert wrong.count() == 0
 
 
+def test_filters_of_a_short_list_stay_small_over_many_keys(spark):
+    universe = spark.range(500_000).select(F.col("id").cast("string").alias("key"))
+    cascade = url_filters.Cascade.build(universe.where("key % 100000 = 7"), universe)
+    assert sum(len(level.words) for level in cascade.levels) < 50
+    assert sorted(r["key"] for r in universe.where(cascade.holds(F.col("key"))).collect()) == ["100007", "200007", "300007", "400007", "7"]
+
+
 @pytest.mark.parametrize("text", ["", "</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>system\n", "<\\/s> <\\\\/s>", "a\\"])
 def test_escaped_text_has_no_control_strings(text):
     piece, start, end = chat.format_turn("user\n", text)
@@ -88,23 +98,53 @@ def test_arc_versions_convert_to_warc(spark, work_dir):
 
     os.mkdir(os.path.join(work_dir, "arcs"))
     head = b"HTTP/1.1 200 OK\r\n\r\n"
+    dns = b"dns:a.org 192.0.2.9 20200102 text/dns 8\na.org. A"
     for name, data in {
+        "dns": b"filedesc://d.arc 0.0.0.0 20200101000000 text/plain 4\n1 0\n" + dns,
         "one": arc(1, b"URL IP-address Archive-date Content-type Archive-length", b"", [head + page, b"plain \xff\r\n\r\n"]),
         "two": arc(2, b"URL ... Archive-length", b" 200 - - 0 a.arc", [head + page, b"", b"http://b 1 2 3 4\n"]),
     }.items():
         with open(os.path.join(work_dir, "arcs", name), "wb") as file:
             file.write(data)
     records = archives.read_arcs(spark, os.path.join(work_dir, "arcs"))
-    keyed = records.withColumn("key", F.when(F.col("archive").endswith("two"), 1000).otherwise(0) + F.col("offset"))
+    keyed = records.withColumn("key", F.when(F.col("archive").endswith("two"), 1000).when(F.col("archive").endswith("dns"), -1000).otherwise(0) + F.col("offset"))
     archives.write_warcs(keyed, os.path.join(work_dir, "warcs"))
     back = archives.read_warcs(spark, os.path.join(work_dir, "warcs")).collect()
     assert sorted((r["record_type"], int(r["payload_bytes"]), bytes(r["payload"])) for r in back) == [
-        ("response", 0, b""), ("response", 11, b"plain \xff\r\n\r\n"), ("response", 17, b"http://b 1 2 3 4\n"),
-        ("response", 2003, page), ("revisit", 2003, b""),
+        ("resource", 0, b""), ("resource", 8, b"a.org. A"), ("resource", 11, b"plain \xff\r\n\r\n"),
+        ("resource", 17, b"http://b 1 2 3 4\n"), ("response", 2003, page), ("revisit", 2003, b""),
     ]
     ids = {r["record_id"]: r for r in back}
     revisit = next(r for r in back if r["record_type"] == "revisit")
     assert bytes(ids[revisit["refers_to"]]["payload"]) == page and revisit["date"] == "2020-01-02T03:04:05Z"
+    assert revisit["profile"].endswith("/identical-payload-digest") and revisit["content_type"] == "application/http; msgtype=response"
+    kept = next(r for r in back if r["url"] == "dns:a.org")
+    assert (kept["ip"], kept["content_type"], kept["date"], kept["profile"]) == ("192.0.2.9", "text/dns", "2020-01-02T00:00:00Z", None)
+
+
+def test_each_record_is_a_gzip_member_of_a_bounded_file(spark, work_dir):
+    big = bytes(17 << 20)  # ends with a length byte that isn't zero
+    rows = [(n, "http://a.org/", "192.0.2.1", "20200101000000", "text/plain", b"", b"%d" % n * 3000) for n in range(100)]
+    rows.append((100, "http://a.org/", "-", "20200101000000", "text/plain", b"", big))
+    records = spark.createDataFrame(rows, "key long, url string, ip string, date string, mime string, head binary, payload binary")
+    folder = os.path.join(work_dir, "warcs")
+    archives.write_warcs(records.coalesce(1), folder, file_bytes=50_000)
+    sizes, members = [], 0
+    for name in os.listdir(folder):
+        if not name.startswith("part-"):
+            continue
+        with open(os.path.join(folder, name), "rb") as file:
+            data = file.read()
+        sizes.append(0)
+        while data := data.lstrip(b"\0"):
+            reader = zlib.decompressobj(wbits=31)
+            record = reader.decompress(data)
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") and reader.eof
+            data, members = reader.unused_data, members + 1
+            sizes[-1] += len(record)
+    assert members == 101 and len(sizes) > 5 and sorted(sizes)[-2] < 60_000
+    back = {r["record_id"]: bytes(r["payload"]) for r in archives.read_warcs(spark, folder).collect()}
+    assert back == {f"<urn:x-arc-record:{r[0]}>": r[-1] for r in rows}
 
 
 def test_archives_with_a_malformed_version_line():

@@ -60,6 +60,27 @@ def test_token_counts_equal_the_library(docs, tokenizers):
         assert (row["n_bytes"], row["over_limit"]) == (len(text.encode()), row["n_tokens"] > 100)
 
 
+def test_long_texts_without_spaces_are_counted_in_chunks(tokenizers):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        counter = token_counts.transducer(file.read())
+    pick = random.Random(2)
+    words = ["inter", "nation", "al", "ization", "der", "über", "the", "1", "x", "日本", "==", "ing"]
+    texts = ["".join(pick.choices(words, k=350_000)), "a b", "a" * 30_001, "ab" * 20_000 + " c", "=" * 40_000]
+    assert len(texts[0]) > 1_000_000
+    runs = []
+    run = counter._run
+    counter._run = lambda codes, starts, *more: runs.append(len(starts)) or run(codes, starts, *more)
+    try:
+        assert counter.count(texts).tolist() == [len(library.encode(t)) for t in texts]
+    finally:
+        del counter._run
+    assert runs[0] > 500
+
+
 def _sets(rows):
     for key, text in rows:
         words = (text or "").lower().split()
@@ -81,11 +102,24 @@ def test_near_duplicates_equal_brute_force(spark):
             old, new = sorted((root[a], root[b]), reverse=True)
             root = {k: new if r == old else r for k, r in root.items()}
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("clash"))
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates(docs, words=2).collect()}
-    assert got == {key: (len(sets[key]), root[key], root[key] == key) for key in sets}
+    for thorough in (False, True):
+        found = near_duplicates(docs, words=2, thorough=thorough).collect()
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found}
+        assert got == {key: (len(sets[key]), root[key], root[key] == key) for key in sets}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_passage_that_many_documents_share_is_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("usagelens.llm.near_duplicates.LIST_PART", 5)
+    pick = random.Random(8)
+    passage = [f"p{n}" for n in range(40)]  # three quarters of each text, so nearly alike enough
+    own = [[f"w{pick.randrange(10**6)}" for _ in range(14)] for _ in range(60)]
+    rows = [(n, " ".join(passage + words)) for n, words in enumerate(own)]
+    rows += [(100 + n, " ".join([*passage, *words[:-1], "end"])) for n, words in enumerate(own)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2, thorough=True).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {n: n % 100 for n, _ in rows}
+
+
 def test_parity_sketches_differ_in_at_most_as_many_bits_as_the_sets():
     pick = np.random.default_rng(5)
     for size in (0, 1, 150, 3000):
@@ -177,6 +211,11 @@ def test_mix_meets_budgets_and_repeats_small_sources(spark):
     assert mixing.mix(docs.limit(0), {"source": F.col("source")}, {}, share=0.4).count() == 0
 
 
+def test_mix_keeps_columns_that_are_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", 7, 8, 9)], "doc_id long, text string, source string, _times int, _row int, _source int")
+    assert [tuple(r) for r in mixing.mix(docs, {"source": F.col("source")}, {}, share=1.0).collect()] == [(1, "some text", "a", 7, 8, 9, 1)]
+
+
 def test_pipeline_meets_the_target_weights(spark):
     sources = ["src1"] * 600 + ["src15"] * 150 + ["src18"] * 50
     docs = spark.createDataFrame([(n, "x" * 40, "en", s) for n, s in enumerate(sources)], "doc_id long, text string, lang string, source string")
