@@ -33,7 +33,7 @@ UNUSUAL = r"[\s\p{Z}\x{0B}\x{85}\x{1C}-\x{1F}]{2}|\x{00}"
 #: Parts whose ids a task remembers; beyond that it starts anew. Tokens in one output block.
 REMEMBERED_PARTS, BLOCK_TOKENS = 200_000, 1_000_000
 #: Texts encoded together; they bound what a worker holds besides its memory of parts.
-TEXTS_AT_ONCE = 2_500
+TEXTS_AT_ONCE = 1_000
 BETWEEN, GONE = -1, -2
 
 
@@ -233,6 +233,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
                     yield _with_column(batch.slice(done, len(block)), ids, block)
                     done += len(block)
         codec(file.value).forget()
+        # Workers live on for later tasks, so what Arrow holds in reserve goes back as well.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, _schema(docs, ids, T.ArrayType(T.IntegerType())))
 
