@@ -22,3 +22,10 @@ def test_reports_need_no_row_per_user_and_dashboard(spark, data_dir, monkeypatch
     for name in ("cube", "grid", "monthly"):
         monkeypatch.setattr(UsageModels, name, property(expanded))
     assert job(spark, os.path.join(data_dir, "sf0.001")).columns
+
+
+def test_ungranted_visits_do_not_list_allowed_pairs(spark, data_dir):
+    """Members meet visits, never the grants of their roles."""
+    plan = jobs.ungranted_visits(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrays_overlap" in plan
+    assert "LeftAnti" not in plan
