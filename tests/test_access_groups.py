@@ -6,22 +6,25 @@ import os
 
 import pytest
 
+from tests import golden
 from usagelens import jobs
-from usagelens.plans.models import UsageModels
+from usagelens.plans.models import Options, UsageModels
 
 REPORTS = [
     jobs.usage_metrics,
+    jobs.active_percent,
 ]
 
 
 @pytest.mark.parametrize("job", REPORTS, ids=lambda j: j.__name__)
-def test_reports_need_no_row_per_user_and_dashboard(spark, data_dir, monkeypatch, job):
+def test_reports_need_no_row_per_user_and_dashboard(spark, monkeypatch, job):
     def expanded(models):
         raise AssertionError("a row per user and dashboard")
 
     for name in ("cube", "grid", "monthly"):
         monkeypatch.setattr(UsageModels, name, property(expanded))
-    assert job(spark, os.path.join(data_dir, "sf0.001")).columns
+    monkeypatch.setattr(jobs, "models", lambda spark, root, **options: golden.models(spark, Options(**options)))
+    assert job(spark, "").columns
 
 
 def test_ungranted_visits_do_not_list_allowed_pairs(spark, data_dir):
