@@ -13,6 +13,7 @@ from usagelens.plans.models import Options, UsageModels
 REPORTS = [
     jobs.usage_metrics,
     jobs.active_percent,
+    jobs.active_users_trend,
 ]
 
 
