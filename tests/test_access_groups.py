@@ -14,6 +14,7 @@ REPORTS = [
     jobs.usage_metrics,
     jobs.active_percent,
     jobs.active_users_trend,
+    jobs.cross_filter,
 ]
 
 
