@@ -15,6 +15,7 @@ REPORTS = [
     jobs.active_percent,
     jobs.active_users_trend,
     jobs.cross_filter,
+    jobs.dashboard_visit_totals,
 ]
 
 
