@@ -16,6 +16,7 @@ REPORTS = [
     jobs.active_users_trend,
     jobs.cross_filter,
     jobs.dashboard_visit_totals,
+    jobs.dataset_row_count,
 ]
 
 
