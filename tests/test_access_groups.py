@@ -17,6 +17,7 @@ REPORTS = [
     jobs.cross_filter,
     jobs.dashboard_visit_totals,
     jobs.dataset_row_count,
+    jobs.filter_options,
 ]
 
 
