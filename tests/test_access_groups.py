@@ -18,6 +18,7 @@ REPORTS = [
     jobs.dashboard_visit_totals,
     jobs.dataset_row_count,
     jobs.filter_options,
+    jobs.headline_value,
 ]
 
 
