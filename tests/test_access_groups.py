@@ -19,6 +19,7 @@ REPORTS = [
     jobs.dataset_row_count,
     jobs.filter_options,
     jobs.headline_value,
+    jobs.last_visitor,
 ]
 
 
