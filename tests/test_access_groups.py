@@ -20,6 +20,7 @@ REPORTS = [
     jobs.filter_options,
     jobs.headline_value,
     jobs.last_visitor,
+    jobs.latest_month_filter,
 ]
 
 
