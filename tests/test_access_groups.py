@@ -21,6 +21,7 @@ REPORTS = [
     jobs.headline_value,
     jobs.last_visitor,
     jobs.latest_month_filter,
+    jobs.new_users_trend,
 ]
 
 
