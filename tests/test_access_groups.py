@@ -22,6 +22,7 @@ REPORTS = [
     jobs.last_visitor,
     jobs.latest_month_filter,
     jobs.new_users_trend,
+    jobs.role_activity,
 ]
 
 
