@@ -23,6 +23,7 @@ REPORTS = [
     jobs.latest_month_filter,
     jobs.new_users_trend,
     jobs.role_activity,
+    jobs.safe_ratio,
 ]
 
 
