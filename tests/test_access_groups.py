@@ -24,6 +24,7 @@ REPORTS = [
     jobs.new_users_trend,
     jobs.role_activity,
     jobs.safe_ratio,
+    jobs.top_visited_dashboards,
 ]
 
 
