@@ -25,6 +25,7 @@ REPORTS = [
     jobs.role_activity,
     jobs.safe_ratio,
     jobs.top_visited_dashboards,
+    jobs.usage_metrics_corrected,
 ]
 
 
