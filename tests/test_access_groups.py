@@ -27,6 +27,7 @@ REPORTS = [
     jobs.top_visited_dashboards,
     jobs.usage_metrics_corrected,
     jobs.user_onboarding,
+    jobs.versioned_mart_write,
 ]
 
 
