@@ -28,6 +28,7 @@ REPORTS = [
     jobs.usage_metrics_corrected,
     jobs.user_onboarding,
     jobs.versioned_mart_write,
+    jobs.metric_restatements,
 ]
 
 
