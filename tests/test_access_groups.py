@@ -48,3 +48,9 @@ def test_ungranted_visits_do_not_list_allowed_pairs(spark, data_dir):
     plan = jobs.ungranted_visits(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "arrays_overlap" in plan
     assert "LeftAnti" not in plan
+
+
+@pytest.mark.parametrize("name", ["cube"])
+def test_rows_of_all_users_are_not_shuffled(spark, name):
+    plan = getattr(golden.models(spark), name)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Join")[0]
