@@ -50,7 +50,7 @@ def test_ungranted_visits_do_not_list_allowed_pairs(spark, data_dir):
     assert "LeftAnti" not in plan
 
 
-@pytest.mark.parametrize("name", ["cube"])
+@pytest.mark.parametrize("name", ["cube", "grid"])
 def test_rows_of_all_users_are_not_shuffled(spark, name):
     plan = getattr(golden.models(spark), name)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("Join")[0]
