@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from usagelens.llm import bpe, language_id, mixing, neighbours, spot_signatures, token_counts
-from usagelens.llm.components import components
+from usagelens.llm.components import Tables, components, written
 from usagelens.llm.near_duplicates import near_duplicates
 from usagelens.llm.shingles import parity_sketch
 
@@ -221,3 +222,21 @@ def test_pipeline_meets_the_target_weights(spark):
     docs = spark.createDataFrame([(n, "x" * 40, "en", s) for n, s in enumerate(sources)], "doc_id long, text string, lang string, source string")
     drawn = corpus_pipeline.weighted_sources(spark, docs, "")
     assert {r["source"]: r["count"] for r in drawn.groupBy("source").count().collect()} == {"src1": 480, "src15": 240, "src18": 80}
+
+
+@pytest.mark.parametrize("write", [written, lambda df, name: Tables(df.sparkSession, name).write(df, name)], ids=["written", "Tables"])
+def test_written_tables_leave_no_shuffle_files(spark, write):
+    """Texts that were shuffled into a table would otherwise fill the disk until the job's end."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        files = disk.getAllFiles()
+        names = (files.apply(k).getName() for k in range(files.size()))
+        return {n for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    before = shuffled()
+    write(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 10  # files are removed in the background
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
